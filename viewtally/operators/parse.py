@@ -145,3 +145,47 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
         .filter(F.col("copies") >= 2)
         .select("device", "value", "copies", "files")
     )
+
+
+def _duck_digit_map() -> tuple[str, str]:
+    from viewtally.functions.columns import _digit_translation
+
+    return _digit_translation()
+
+
+def _parse_sql() -> str:
+    src, dst = _duck_digit_map()
+
+    def num(text: str, sql_type: str) -> str:
+        return (
+            f"coalesce(CASE WHEN regexp_full_match({text}, '[+-]?\\p{{Nd}}+') "
+            f"THEN TRY_CAST(translate({text}, '{src}', '{dst}') AS {sql_type}) END, 0)"
+        )
+
+    def pick(pc: int, mb: int) -> str:
+        return f"CASE WHEN device = 'PC' THEN f[{pc + 1}] ELSE f[{mb + 1}] END"
+
+    guid = "CASE WHEN device = 'PC' THEN replace(f[14], ']', '') ELSE f[12] END"
+    return f"""
+SELECT file_path, line_no, device, log_date, f[1] AS time,
+       {num('f[3]', 'INTEGER')} AS browser,
+       {num('f[5]', 'INTEGER')} AS os,
+       {num('f[8]', 'INTEGER')} AS loc,
+       f[9] AS domain,
+       {pick(11, 9)} AS path,
+       {num(guid, 'BIGINT')} AS guid,
+       {pick(23, 17)} AS category
+FROM (SELECT *, string_split(rtrim(regexp_replace(value, '\\r$', ''), chr(9)), chr(9)) AS f
+      FROM raw_log_lines) t
+WHERE len(f) >= CASE WHEN device = 'PC' THEN 24 ELSE 23 END
+"""
+
+
+# Reference SQL (DuckDB) for parsing the raw_log_lines table.  The digit map
+# (every non-ASCII decimal digit to its ASCII value) is built from Unicode data.
+PARSE_RAW_LOGS_SQL = _parse_sql()
+
+DUPLICATE_LOG_LINES_SQL = """
+SELECT device, value, count(*) AS copies, count(DISTINCT file_path) AS files
+FROM raw_log_lines GROUP BY device, value HAVING count(*) >= 2
+"""

@@ -73,3 +73,27 @@ def run_audience_by_gender(spark: SparkSession, root: str) -> DataFrame:
 
 def run_audience_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
     return audience.audience_by_age_gender(demographic_feed(spark, root))
+
+
+def run_parse_raw_logs(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.parse import parse_lines
+
+    return parse_lines(raw_lines(spark, root), keep=["file_path", "line_no", "device", "log_date"])
+
+
+def run_quarantine_bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.parse import quarantine_lines
+
+    return quarantine_lines(raw_lines(spark, root))
+
+
+def run_ingest_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.parse import ingest_quality
+
+    return ingest_quality(raw_lines(spark, root))
+
+
+def run_duplicate_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.parse import duplicate_lines
+
+    return duplicate_lines(raw_lines(spark, root))
