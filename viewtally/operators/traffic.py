@@ -1,5 +1,8 @@
 """Traffic reports over page views: views and exact distinct visitors.
 
+``extra`` names further grouping columns placed before the measures; the
+daily jobs pass ``log_date`` to compute many arrival days in one pass.
+
 Each report groups by event time sliced as text (hour bucket or event day),
 one dimension and the device.  The reports accept any page-view DataFrame:
 one arrival day, several, or the whole table.
@@ -14,27 +17,27 @@ from viewtally.functions import event_day, hour_bucket, hour_of_day, normalize_c
 from viewtally.operators.measures import count_by
 
 
-def traffic_overview(pv: DataFrame) -> DataFrame:
+def traffic_overview(pv: DataFrame, extra: tuple = ()) -> DataFrame:
     """Per calendar hour (first 13 characters of time) and device."""
-    return count_by(pv, [hour_bucket(F.col("time")).alias("time"), "device"])
+    return count_by(pv, [hour_bucket(F.col("time")).alias("time"), "device", *extra])
 
 
-def traffic_by_browser(pv: DataFrame) -> DataFrame:
+def traffic_by_browser(pv: DataFrame, extra: tuple = ()) -> DataFrame:
     """Per event day, browser code and device."""
     return count_by(
-        pv, [event_day(F.col("time")).alias("time"), F.col("browser").alias("browser_id"), "device"]
+        pv, [event_day(F.col("time")).alias("time"), F.col("browser").alias("browser_id"), "device", *extra]
     )
 
 
-def traffic_by_os(pv: DataFrame) -> DataFrame:
+def traffic_by_os(pv: DataFrame, extra: tuple = ()) -> DataFrame:
     """Per event day, operating-system code and device."""
-    return count_by(pv, [event_day(F.col("time")).alias("time"), F.col("os").alias("os_id"), "device"])
+    return count_by(pv, [event_day(F.col("time")).alias("time"), F.col("os").alias("os_id"), "device", *extra])
 
 
-def traffic_by_time_frame(pv: DataFrame) -> DataFrame:
+def traffic_by_time_frame(pv: DataFrame, extra: tuple = ()) -> DataFrame:
     """Per event day, hour of day and device; an unreadable hour is NULL."""
     return count_by(
-        pv, [event_day(F.col("time")).alias("time"), hour_of_day(F.col("time")).alias("frame_id"), "device"]
+        pv, [event_day(F.col("time")).alias("time"), hour_of_day(F.col("time")).alias("frame_id"), "device", *extra]
     )
 
 
@@ -43,20 +46,20 @@ def known_location(pv: DataFrame) -> DataFrame:
     return pv.filter(F.col("loc") != -1)
 
 
-def traffic_by_location(pv: DataFrame) -> DataFrame:
+def traffic_by_location(pv: DataFrame, extra: tuple = ()) -> DataFrame:
     """Per event day and known location over both devices together: a visitor
     seen at one location on both devices is one user."""
-    return count_by(known_location(pv), [event_day(F.col("time")).alias("time"), F.col("loc").alias("loc_id")])
+    return count_by(known_location(pv), [event_day(F.col("time")).alias("time"), F.col("loc").alias("loc_id"), *extra])
 
 
-def location_by_device(pv: DataFrame) -> DataFrame:
+def location_by_device(pv: DataFrame, extra: tuple = ()) -> DataFrame:
     """The per-device split of the location report."""
     return count_by(
-        known_location(pv), [event_day(F.col("time")).alias("time"), F.col("loc").alias("loc_id"), "device"]
+        known_location(pv), [event_day(F.col("time")).alias("time"), F.col("loc").alias("loc_id"), "device", *extra]
     )
 
 
-def traffic_by_browser_os(pv: DataFrame) -> DataFrame:
+def traffic_by_browser_os(pv: DataFrame, extra: tuple = ()) -> DataFrame:
     return count_by(
         pv,
         [
@@ -64,19 +67,20 @@ def traffic_by_browser_os(pv: DataFrame) -> DataFrame:
             F.col("browser").alias("browser_id"),
             F.col("os").alias("os_id"),
             "device",
+            *extra,
         ],
     )
 
 
-def traffic_by_category(pv: DataFrame) -> DataFrame:
+def traffic_by_category(pv: DataFrame, extra: tuple = ()) -> DataFrame:
     """Per event day, site section (trimmed, lower-cased) and device."""
     return count_by(
-        pv, [event_day(F.col("time")).alias("time"), normalize_category(F.col("category")).alias("category"), "device"]
+        pv, [event_day(F.col("time")).alias("time"), normalize_category(F.col("category")).alias("category"), "device", *extra]
     )
 
 
-def traffic_by_domain(pv: DataFrame) -> DataFrame:
-    return count_by(pv, [event_day(F.col("time")).alias("time"), "domain", "device"])
+def traffic_by_domain(pv: DataFrame, extra: tuple = ()) -> DataFrame:
+    return count_by(pv, [event_day(F.col("time")).alias("time"), "domain", "device", *extra])
 
 
 # Reference SQL (DuckDB) over a ``page_views`` view, one per report above.

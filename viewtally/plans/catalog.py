@@ -97,3 +97,29 @@ def run_duplicate_log_lines(spark: SparkSession, root: str) -> DataFrame:
     from viewtally.operators.parse import duplicate_lines
 
     return duplicate_lines(raw_lines(spark, root))
+
+
+def prior_published_traffic(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.publication import published_traffic
+
+    return published_traffic(read_table(spark, root, "prior_overview"), read_table(spark, root, "prior_reports"))
+
+
+def computed_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """The five traffic reports over all page views, in the long form."""
+    from viewtally.plans.jobs import traffic_long
+
+    pv = page_views(spark, root)
+    return traffic_long(pv, pv)
+
+
+def run_published_drift(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.publication import published_drift
+
+    return published_drift(computed_traffic(spark, root), prior_published_traffic(spark, root))
+
+
+def run_report_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.publication import report_consistency
+
+    return report_consistency(read_table(spark, root, "prior_overview"), read_table(spark, root, "prior_reports"))
