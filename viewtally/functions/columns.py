@@ -104,7 +104,7 @@ def has_valid_date_prefix(time: Column) -> Column:
     """The text starts with a real calendar date ``yyyy-MM-dd`` and a space."""
     return F.coalesce(
         time.rlike(_DATE_THEN_SPACE)
-        & F.try_to_date(date_prefix(time), F.lit("yyyy-MM-dd")).isNotNull(),
+        & F.try_to_date(date_prefix(time), "yyyy-MM-dd").isNotNull(),
         F.lit(False),
     )
 
@@ -113,7 +113,7 @@ def is_exact_datetime(time: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` with a real date and clock time."""
     return F.coalesce(
         time.rlike(_EXACT_DATETIME)
-        & F.try_to_date(date_prefix(time), F.lit("yyyy-MM-dd")).isNotNull(),
+        & F.try_to_date(date_prefix(time), "yyyy-MM-dd").isNotNull(),
         F.lit(False),
     )
 
@@ -123,7 +123,7 @@ def epoch_seconds(time: Column) -> Column:
     time with no zone.  Integer arithmetic, so the session zone and daylight
     saving never shift a gap.  Only meaningful where is_exact_datetime holds.
     """
-    day = F.unix_date(F.try_to_date(date_prefix(time), F.lit("yyyy-MM-dd"))).cast("long")
+    day = F.unix_date(F.try_to_date(date_prefix(time), "yyyy-MM-dd")).cast("long")
     hh = F.substring(time, 12, 2).try_cast("long")
     mm = F.substring(time, 15, 2).try_cast("long")
     ss = F.substring(time, 18, 2).try_cast("long")

@@ -123,3 +123,114 @@ def run_report_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     from viewtally.operators.publication import report_consistency
 
     return report_consistency(read_table(spark, root, "prior_overview"), read_table(spark, root, "prior_reports"))
+
+
+def _op(module: str, name: str):
+    import importlib
+
+    return getattr(importlib.import_module(f"viewtally.operators.{module}"), name)
+
+
+def run_weekly_users(spark: SparkSession, root: str) -> DataFrame:
+    return _op("calendar", "weekly_users")(page_views(spark, root))
+
+
+def run_monthly_users(spark: SparkSession, root: str) -> DataFrame:
+    return _op("calendar", "monthly_users")(page_views(spark, root))
+
+
+def run_rolling_seven_day_users(spark: SparkSession, root: str) -> DataFrame:
+    return _op("calendar", "rolling_seven_day_users")(page_views(spark, root))
+
+
+def run_day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
+    return _op("calendar", "day_over_day_change")(page_views(spark, root))
+
+
+def run_peak_hour_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return _op("calendar", "peak_hour_per_day")(page_views(spark, root))
+
+
+def run_hourly_traffic_share(spark: SparkSession, root: str) -> DataFrame:
+    return _op("calendar", "hourly_traffic_share")(page_views(spark, root))
+
+
+def run_late_rows_by_folder_day(spark: SparkSession, root: str) -> DataFrame:
+    return _op("calendar", "late_rows_by_folder_day")(page_views(spark, root))
+
+
+def run_unparsed_guid_share(spark: SparkSession, root: str) -> DataFrame:
+    return _op("calendar", "unparsed_guid_share")(page_views(spark, root))
+
+
+def run_cross_device_users(spark: SparkSession, root: str) -> DataFrame:
+    return _op("visitors", "cross_device_users")(page_views(spark, root))
+
+
+def run_new_vs_returning_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return _op("visitors", "new_vs_returning_visitors")(page_views(spark, root))
+
+
+def run_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return _op("visitors", "retention_cohorts")(page_views(spark, root))
+
+
+def run_views_per_user_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return _op("visitors", "views_per_user_histogram")(page_views(spark, root))
+
+
+def run_visitor_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return _op("visitors", "visitor_profiles")(page_views(spark, root))
+
+
+def run_crawler_guids(spark: SparkSession, root: str) -> DataFrame:
+    return _op("visitors", "crawler_guids")(page_views(spark, root))
+
+
+def run_traffic_overview_without_crawlers(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.traffic import traffic_overview
+
+    return traffic_overview(_op("visitors", "without_crawlers")(page_views(spark, root)))
+
+
+def run_sample_page_views_by_visitor(spark: SparkSession, root: str) -> DataFrame:
+    return _op("visitors", "sample_by_visitor")(page_views(spark, root))
+
+
+def run_demographic_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return _op("visitors", "demographic_coverage")(page_views(spark, root), demographic_feed(spark, root))
+
+
+def run_audience_age_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return _op("visitors", "audience_age_by_category")(page_views(spark, root), demographic_feed(spark, root))
+
+
+def run_top_paths_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return _op("ranking", "top_paths_per_day")(page_views(spark, root))
+
+
+def run_top_locations_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return _op("ranking", "top_locations_per_day")(page_views(spark, root))
+
+
+def run_sessionize_views(spark: SparkSession, root: str) -> DataFrame:
+    return _op("sessions", "sessionize_views")(page_views(spark, root))
+
+
+def run_session_stats_daily(spark: SparkSession, root: str) -> DataFrame:
+    return _op("sessions", "session_stats_daily")(page_views(spark, root))
+
+
+def run_path_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return _op("sessions", "path_transitions")(page_views(spark, root))
+
+
+def run_path_rank(spark: SparkSession, root: str) -> DataFrame:
+    sessions = importlib_module("sessions")
+    return sessions.path_rank(sessions.path_transitions(page_views(spark, root)))
+
+
+def importlib_module(module: str):
+    import importlib
+
+    return importlib.import_module(f"viewtally.operators.{module}")
