@@ -31,6 +31,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def sf001(data_dir):
+    """The sf0.01 table folder."""
     return os.path.join(data_dir, "sf0.01")
 
 

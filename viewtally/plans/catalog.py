@@ -234,3 +234,36 @@ def importlib_module(module: str):
     import importlib
 
     return importlib.import_module(f"viewtally.operators.{module}")
+
+
+def run_validate_demographic_feed(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.sources.feed import feed_quality
+
+    return feed_quality(demographic_feed(spark, root))
+
+
+def run_approx_hourly_users(spark: SparkSession, root: str) -> DataFrame:
+    return _op("sketches", "approx_hourly_users")(page_views(spark, root))
+
+
+def run_approx_daily_users_by_browser(spark: SparkSession, root: str) -> DataFrame:
+    return _op("sketches", "approx_daily_users_by_browser")(page_views(spark, root))
+
+
+def run_approx_weekly_users_from_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sketches are stored as a table in the shared work folder, then
+    merged into weeks from that table alone."""
+    from viewtally.operators.sketches import daily_sketches, weekly_from_sketches
+    from viewtally.sources.fs import work_dir
+
+    folder = work_dir(spark, "daily-sketches")
+    daily_sketches(page_views(spark, root)).write.parquet(f"{folder}/sketches")
+    return weekly_from_sketches(spark.read.parquet(f"{folder}/sketches"))
+
+
+def run_approx_top_paths(spark: SparkSession, root: str) -> DataFrame:
+    return _op("sketches", "approx_top_paths")(page_views(spark, root))
+
+
+def run_approx_views_per_user_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return _op("sketches", "approx_views_per_user_quantiles")(page_views(spark, root))

@@ -56,3 +56,33 @@ def read_demographic_feed(spark: SparkSession, *paths: str) -> DataFrame:
         .parquet(*paths)
     )
     return normalize_feed(df)
+
+
+def feed_quality(feed: DataFrame) -> DataFrame:
+    """Per slice: rows and counts of missing or unknown values and of times
+    whose day part is not a calendar date written yyyy-MM-dd."""
+    day = F.substring_index(F.col("dt"), " ", 1)
+    good_day = day.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
+    return feed.groupBy("device", "log_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("guid").isNull()).alias("null_guid"),
+        F.count_if(F.col("age").isNull()).alias("null_age"),
+        F.count_if(F.col("age") == -1).alias("unknown_age"),
+        F.count_if(F.col("gender").isNull()).alias("null_gender"),
+        F.count_if(~F.coalesce(good_day, F.lit(False))).alias("bad_dt"),
+    )
+
+
+# Reference SQL (DuckDB) over a ``demographic_views`` view.
+VALIDATE_DEMOGRAPHIC_FEED_SQL = """
+SELECT device, log_date, count(*) AS rows,
+       count(*) FILTER (WHERE guid IS NULL) AS null_guid,
+       count(*) FILTER (WHERE age IS NULL) AS null_age,
+       count(*) FILTER (WHERE age = -1) AS unknown_age,
+       count(*) FILTER (WHERE gender IS NULL) AS null_gender,
+       count(*) FILTER (WHERE NOT coalesce(
+           regexp_full_match(split_part(decode(dt), ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           AND strftime(TRY_CAST(split_part(decode(dt), ' ', 1) AS DATE), '%Y-%m-%d') = split_part(decode(dt), ' ', 1),
+           false)) AS bad_dt
+FROM demographic_views GROUP BY 1, 2
+"""
