@@ -267,3 +267,33 @@ def run_approx_top_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_views_per_user_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return _op("sketches", "approx_views_per_user_quantiles")(page_views(spark, root))
+
+
+def run_predict_unknown_age(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.models import predict_unknown_age
+
+    return predict_unknown_age(page_views(spark, root), demographic_feed(spark, root)).predictions
+
+
+def run_predict_unknown_gender(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.models import predict_unknown_gender
+
+    return predict_unknown_gender(page_views(spark, root), demographic_feed(spark, root)).predictions
+
+
+def run_visitor_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.models import visitor_clusters
+
+    return visitor_clusters(page_views(spark, root), demographic_feed(spark, root))
+
+
+def run_forecast_hourly_views(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.models import forecast_hourly_views
+
+    return forecast_hourly_views(page_views(spark, root), "2025-11-10")
+
+
+def run_detect_hourly_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    from viewtally.operators.models import detect_hourly_anomalies
+
+    return detect_hourly_anomalies(page_views(spark, root))
