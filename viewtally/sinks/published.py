@@ -1,8 +1,7 @@
 """Published report tables with keyed replace (upsert).
 
-Each of the seven report tables lives in its own folder as a series of
-immutable Parquet snapshots plus a small ``_CURRENT`` file naming the live
-one.  An upsert reads the live snapshot, drops the rows whose key arrives
+Each of the seven report tables is a KeyedTable: immutable Parquet
+snapshots plus a small ``_CURRENT`` file naming the live one.  An upsert reads the live snapshot, drops the rows whose key arrives
 again (a null-safe anti-join), adds the new rows and writes a new snapshot;
 only then is ``_CURRENT`` switched, by an atomic rename.  A failed run leaves
 the old snapshot live and readable, and repeating an upsert changes nothing.
@@ -14,7 +13,6 @@ rejected before any write and returned to the caller.
 
 from __future__ import annotations
 
-import time
 import uuid
 from dataclasses import dataclass
 from functools import reduce
@@ -24,9 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewtally.schema import ALL_TABLES, PUBLISHED, PUBLISHED_COLUMNS, ReportTable
-from viewtally.sources import fs
-
-CURRENT = "_CURRENT"
+from viewtally.sinks.keyed import KeyedTable
 
 
 def own_columns(table: ReportTable) -> list[str]:
@@ -87,7 +83,8 @@ class UpsertOutcome:
 
 
 class PublishedStore:
-    """The seven published tables under one root folder."""
+    """The seven published tables under one root folder, each a KeyedTable
+    in its own shape."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -96,32 +93,21 @@ class PublishedStore:
     def table_dir(self, table: ReportTable) -> str:
         return f"{self.root}/{table.table}"
 
-    def current(self, table: ReportTable) -> str | None:
-        name = fs.read_text(self.spark, f"{self.table_dir(table)}/{CURRENT}")
-        return f"{self.table_dir(table)}/{name.strip()}" if name else None
+    def table(self, table: ReportTable) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_dir(table), own_schema(table), key_columns(table))
 
     def read(self, table: ReportTable) -> DataFrame:
         """The live rows of a table in its own shape (empty if never written)."""
-        path = self.current(table)
-        if path is None:
-            return self.spark.createDataFrame([], own_schema(table))
-        return self.spark.read.schema(own_schema(table)).parquet(path)
+        return self.table(table).read()
 
     def read_long(self, tables=ALL_TABLES) -> DataFrame:
         frames = [to_long(t, self.read(t)) for t in tables]
         return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], PUBLISHED)
 
-    def _write_snapshot(self, table: ReportTable, rows: DataFrame) -> str:
-        name = f"snapshot-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(table)}/{name}"
-        rows.select(*own_columns(table)).write.mode("errorifexists").parquet(path, compression="snappy")
-        fs.write_text(self.spark, f"{self.table_dir(table)}/{CURRENT}", name)
-        return path
-
     def replace_all(self, table: ReportTable, rows: DataFrame) -> str:
         """Make ``rows`` (own shape) the whole table, e.g. to load a copy of
         an existing published table."""
-        return self._write_snapshot(table, rows)
+        return self.table(table).replace_all(rows)
 
     def upsert(self, table: ReportTable, new_rows: DataFrame) -> UpsertOutcome:
         """Keyed replace of ``new_rows`` (own shape) into ``table``.
@@ -131,15 +117,9 @@ class PublishedStore:
         Spark's size-based planning broadcasts the smaller side when it is
         small and falls back to a sort-merge anti-join when it is not.
         """
-        keys = key_columns(table)
         new_rows = new_rows.select(*own_columns(table))
         rejected = new_rows.filter(null_key(table))
-        accepted = new_rows.filter(~null_key(table))
-        old = self.read(table)
-        incoming = accepted.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(incoming[f"_new_{k}"]) for k in keys])
-        kept = old.join(incoming, cond, "left_anti")
-        snapshot = self._write_snapshot(table, kept.unionByName(accepted))
+        snapshot = self.table(table).upsert(new_rows.filter(~null_key(table)))
         return UpsertOutcome(table, snapshot, rejected)
 
     def upsert_long(self, long_rows: DataFrame, tables=ALL_TABLES) -> list[UpsertOutcome]:

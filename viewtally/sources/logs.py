@@ -84,21 +84,23 @@ def read_log_lines(
     return split_files(files, log_root)
 
 
-def split_files(files: DataFrame, log_root: str) -> DataFrame:
+def split_files(files: DataFrame, log_root: str | None) -> DataFrame:
     """Turn ``(device, log_date, path, content)`` file rows into numbered lines.
 
     A final newline ends the last line rather than starting an empty one; an
-    empty file has no lines.
+    empty file has no lines.  ``file_path`` is ``path`` relative to
+    ``log_root``, or ``path`` itself when no root is given.
     """
-    root_uri = log_root.rstrip("/")
     text = F.decode(F.col("content"), "UTF-8")
     parts = F.split(text, "\n", -1)
     lines = F.when(text == "", F.array().cast("array<string>")).when(
         text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)
     ).otherwise(parts)
-    rel = F.regexp_replace(
-        F.col("path"), r"\A.*?" + _regex_quote(_strip_scheme(root_uri)) + "/", ""
-    )
+    if log_root is None:
+        rel = F.col("path")
+    else:
+        root_uri = log_root.rstrip("/")
+        rel = F.regexp_replace(F.col("path"), r"\A.*?" + _regex_quote(_strip_scheme(root_uri)) + "/", "")
     return files.select(
         "device",
         "log_date",
