@@ -35,10 +35,16 @@ def _guid_text(fields: Column, device: Column) -> Column:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_fields`` (the split line) and ``_kept`` (passes the field count)."""
+    """Add ``_fields`` (the split line) and ``_kept`` (passes the field count).
+
+    The split is produced by a one-element explode: a generator is a barrier
+    that filters on derived columns cannot be pushed through, so Catalyst
+    cannot inline the split into every field reference and each line is
+    split once.
+    """
     fields = split_log_fields(F.col("value"))
     min_fields = _by_device(F.col("device"), lambda layout: F.lit(layout.min_fields))
-    return lines.withColumn("_fields", fields).withColumn(
+    return lines.select("*", F.explode(F.array(fields)).alias("_fields")).withColumn(
         "_kept", F.coalesce(F.size("_fields") >= min_fields, F.lit(False))
     )
 
