@@ -28,3 +28,12 @@ CASES = [
 def test_report_matches_sql(spark, data_dir, folder, run, sql):
     root = f"{data_dir}/{folder}"
     assert_same(run(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drift_and_consistency_match_sql(spark, data_dir, folder):
+    from viewtally.operators.publication import PUBLISHED_DRIFT_SQL, REPORT_CONSISTENCY_SQL
+
+    root = f"{data_dir}/{folder}"
+    assert_same(catalog.run_published_drift(spark, root), root, PUBLISHED_DRIFT_SQL)
+    assert_same(catalog.run_report_consistency_check(spark, root), root, REPORT_CONSISTENCY_SQL)

@@ -108,3 +108,41 @@ SELECT d.day, d.device, o.overview_views, d.browser_views, d.os_views, d.frame_v
                 AND d.os_views = d.frame_views, false) AS consistent
 FROM d LEFT JOIN o ON d.day = o.day AND d.device = o.device
 """
+
+_FRAME_SQL = (
+    "CASE WHEN regexp_full_match(trim(substr(time, 12, 2)), '[+-]?[0-9]+') "
+    "THEN TRY_CAST(trim(substr(time, 12, 2)) AS INTEGER) END"
+)
+
+PUBLISHED_DRIFT_SQL = f"""
+WITH c AS (
+  SELECT 'overview' AS report, substr(time, 1, 13) AS time, NULL::INTEGER AS dim_id, device,
+         count(DISTINCT guid) AS u, count(guid) AS v FROM page_views GROUP BY 2, 4
+  UNION ALL
+  SELECT 'browser', split_part(time, ' ', 1), browser, device, count(DISTINCT guid), count(guid)
+  FROM page_views GROUP BY 2, 3, 4
+  UNION ALL
+  SELECT 'os', split_part(time, ' ', 1), os, device, count(DISTINCT guid), count(guid)
+  FROM page_views GROUP BY 2, 3, 4
+  UNION ALL
+  SELECT 'time_frame', split_part(time, ' ', 1), {_FRAME_SQL}, device, count(DISTINCT guid), count(guid)
+  FROM page_views GROUP BY 2, 3, 4
+  UNION ALL
+  SELECT 'location', split_part(time, ' ', 1), loc, NULL, count(DISTINCT guid), count(guid)
+  FROM page_views WHERE loc <> -1 GROUP BY 2, 3),
+p AS (
+  SELECT 'overview' AS report, time, NULL::INTEGER AS dim_id, device, "user" AS u, "view" AS v FROM prior_overview
+  UNION ALL
+  SELECT report, time, dim_id, device, "user", "view" FROM prior_reports
+  WHERE report IN ('browser', 'os', 'time_frame', 'location'))
+SELECT coalesce(p.report, c.report) AS report,
+       CASE WHEN p.report IS NOT NULL THEN p.time ELSE c.time END AS time,
+       CASE WHEN p.report IS NOT NULL THEN p.dim_id ELSE c.dim_id END AS dim_id,
+       CASE WHEN p.report IS NOT NULL THEN p.device ELSE c.device END AS device,
+       p.u AS published_user, p.v AS published_view, c.u AS computed_user, c.v AS computed_view,
+       CASE WHEN p.report IS NULL THEN 'missing' WHEN c.report IS NULL THEN 'extra'
+            WHEN p.u = c.u AND p.v = c.v THEN 'same' ELSE 'stale' END AS status
+FROM p FULL OUTER JOIN c
+  ON p.report = c.report AND p.time IS NOT DISTINCT FROM c.time
+ AND p.dim_id IS NOT DISTINCT FROM c.dim_id AND p.device IS NOT DISTINCT FROM c.device
+"""

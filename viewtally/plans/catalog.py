@@ -109,8 +109,7 @@ def computed_traffic(spark: SparkSession, root: str) -> DataFrame:
     """The five traffic reports over all page views, in the long form."""
     from viewtally.plans.jobs import traffic_long
 
-    pv = page_views(spark, root)
-    return traffic_long(pv, pv)
+    return traffic_long(page_views(spark, root))
 
 
 def run_published_drift(spark: SparkSession, root: str) -> DataFrame:

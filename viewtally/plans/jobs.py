@@ -147,18 +147,19 @@ def write_quarantine(lines: DataFrame, quarantine_store: str) -> None:
 # ---------------------------------------------------------------- reports
 
 
-def traffic_long(pv: DataFrame, location_rows: DataFrame | None, extra: tuple = ()) -> DataFrame:
-    """The five traffic reports in the long form.  ``location_rows`` are the
-    rows of both devices for the cross-device location report (None skips it)."""
-    parts = [
-        to_long(OVERVIEW, traffic.traffic_overview(pv, extra), extra),
-        to_long(BROWSER, traffic.traffic_by_browser(pv, extra), extra),
-        to_long(OS, traffic.traffic_by_os(pv, extra), extra),
-        to_long(TIME_FRAME, traffic.traffic_by_time_frame(pv, extra), extra),
-    ]
-    if location_rows is not None:
-        parts.append(to_long(LOCATION, traffic.traffic_by_location(location_rows, extra), extra))
-    return reduce(DataFrame.unionByName, parts)
+def traffic_long(
+    rows: DataFrame, devices=None, with_location: bool = True, extra: tuple = ()
+) -> DataFrame:
+    """The five traffic reports in the long form, from one scan of ``rows``.
+
+    Per-device reports count the rows of ``devices`` (all when None); the
+    location report counts every row given, both devices together, and is
+    left out when ``with_location`` is off.
+    """
+    from viewtally.operators.report_keys import TRAFFIC_REPORTS, traffic_figures
+
+    reports = [r for r in TRAFFIC_REPORTS if with_location or r != "location"]
+    return traffic_figures(rows, reports, devices, extra)
 
 
 def audience_long(feed: DataFrame, extra: tuple = ()) -> DataFrame:
@@ -242,9 +243,8 @@ def traffic_job(
     with_location = "PC" in devices
     read_devices = DEVICES if with_location else devices
     pv = read_page_view_store(spark, store, _slices(days, read_devices))
-    chosen = pv.filter(F.col("device").isin(devices))
     extra = ("log_date",) if per_arrival_day else ()
-    computed = traffic_long(chosen, pv if with_location else None, extra)
+    computed = traffic_long(pv, devices, with_location, extra)
     if per_arrival_day:
         computed = latest_arrival(computed)
     tables = [t for t in TRAFFIC_TABLES if with_location or t is not LOCATION]
@@ -256,20 +256,23 @@ def feed_slice_folder(feed_root: str, device: str, day: str) -> str:
 
 
 def read_feed_slices(spark: SparkSession, feed_root: str, slices: Iterable[tuple[str, str]]) -> DataFrame:
-    """Read the outside feed for the given slices (``<root>/<pc|mob>/<day>``),
-    validating each slice's schema and skipping corrupt files."""
-    frames = []
-    for device, day in sorted(set(slices)):
-        folder = feed_slice_folder(feed_root, device, day)
+    """Read the outside feed for the given slices (``<root>/<pc|mob>/<day>``)
+    in one pass: one schema merge over all folders, corrupt files skipped,
+    the schema validated, and device and day taken from each file's folder."""
+    chosen = sorted(set(slices))
+    folders = [feed_slice_folder(feed_root, d, day) for d, day in chosen]
+    for folder in folders:
         if not fs.is_dir(spark, folder):
             raise MissingSliceError(f"demographic feed folder missing: {folder}")
-        raw = spark.read.option("mergeSchema", True).option("ignoreCorruptFiles", True).parquet(folder)
-        frames.append(
-            normalize_feed(raw).select(
-                "dt", "guid", "age", "gender", F.lit(device).alias("device"), F.lit(day).alias("log_date")
-            )
-        )
-    return reduce(DataFrame.unionByName, frames)
+    raw = spark.read.option("mergeSchema", True).option("ignoreCorruptFiles", True).parquet(*folders)
+    by_folder = {v: k for k, v in FEED_FOLDERS.items()}
+    path = F.col("_metadata.file_path")
+    folder = F.regexp_extract(path, r"/([^/]+)/([^/]+)/[^/]+\z", 1)
+    device = F.element_at(F.create_map(*[F.lit(x) for kv in by_folder.items() for x in kv]), folder)
+    day = F.regexp_extract(path, r"/([^/]+)/([^/]+)/[^/]+\z", 2)
+    return normalize_feed(raw).select(
+        "dt", "guid", "age", "gender", device.alias("device"), day.alias("log_date")
+    )
 
 
 def demographics_job(
@@ -376,5 +379,5 @@ def restate_late_days(spark: SparkSession, store: str, published: PublishedStore
     rows = read_page_view_store(spark, store, slices).join(
         late_days, ev == F.col("event_day"), "left_semi"
     )
-    computed = traffic_long(rows, rows)
+    computed = traffic_long(rows)
     return RestateResult(late_days, slices, publish(spark, published, computed, TRAFFIC_TABLES))
