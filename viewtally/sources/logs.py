@@ -3,7 +3,8 @@
 Each file is read as bytes and split on ``\n`` here rather than with Spark's
 text reader, for two reasons: the text reader drops a UTF-8 byte-order mark at
 the start of a file (the raw line keeps it) and cannot number lines, which the
-quarantine and quality reports key on.  A file therefore goes to one task;
+quarantine and quality reports key on.  Bytes that are not UTF-8 become
+U+FFFD instead of failing the task.  A file therefore goes to one task;
 collector files are rotated, so this bounds task size by the rotation size.
 """
 
@@ -56,32 +57,32 @@ def read_log_lines(
     skipped (``ignoreCorruptFiles``); a missing day folder is an error.
     """
     slices = sorted(set(slices))
-    frames = []
+    folders = []
     for device, day in slices:
         folder = day_folder(log_root, device, day)
-        if not fs.is_dir(spark, folder):
-            if require:
-                raise MissingSliceError(f"log folder missing: {folder}")
-            continue
-        frames.append(
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .option("ignoreCorruptFiles", True)
-            .option("ignoreMissingFiles", True)
-            .load(folder)
-            .select(
-                F.lit(device).alias("device"),
-                F.lit(day).alias("log_date"),
-                "path",
-                "content",
-            )
-        )
-    if not frames:
+        if fs.is_dir(spark, folder):
+            folders.append(folder)
+        elif require:
+            raise MissingSliceError(f"log folder missing: {folder}")
+    if not folders:
         raise MissingSliceError(f"no log folders for {slices}")
-    files = frames[0]
-    for f in frames[1:]:
-        files = files.unionByName(f)
-    return split_files(files, log_root)
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("ignoreCorruptFiles", True)
+        .option("ignoreMissingFiles", True)
+        .load(folders)
+    )
+    by_folder = {v: k for k, v in DEVICE_FOLDERS.items()}
+    root_re = _regex_quote(_strip_scheme(log_root.rstrip("/")))
+    parts = r"\A.*?" + root_re + r"/([^/]+)/([^/]+)/"
+    device = F.element_at(
+        F.create_map(*[F.lit(x) for kv in by_folder.items() for x in kv]), F.regexp_extract("path", parts, 1)
+    )
+    day = F.regexp_extract("path", parts, 2)
+    return split_files(
+        files.select(device.alias("device"), day.alias("log_date"), "path", "content"), log_root
+    )
 
 
 def split_files(files: DataFrame, log_root: str | None) -> DataFrame:
@@ -91,7 +92,7 @@ def split_files(files: DataFrame, log_root: str | None) -> DataFrame:
     empty file has no lines.  ``file_path`` is ``path`` relative to
     ``log_root``, or ``path`` itself when no root is given.
     """
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
     parts = F.split(text, "\n", -1)
     lines = F.when(text == "", F.array().cast("array<string>")).when(
         text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)
