@@ -35,6 +35,7 @@ from viewtally.schema import (
     TRAFFIC_TABLES,
     ReportTable,
 )
+from viewtally.sinks.checkpoint import materialize
 from viewtally.sinks.pageview_store import (
     completed_slices,
     file_budget,
@@ -204,7 +205,7 @@ def publish(
     """
     from viewtally.sinks.published import from_long, null_key
 
-    rows = computed.checkpoint(eager=True)
+    rows = materialize(computed)
     reject_frames = [from_long(t, rows).filter(null_key(t)).select(F.lit(t.report).alias("report"), "*") for t in tables]
     rejected = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reject_frames)
     n_rejected = rejected.count()
@@ -367,7 +368,7 @@ def restate_late_days(spark: SparkSession, store: str, published: PublishedStore
     pv = read_page_view_store(spark, store)
     ev = event_day(F.col("time"))
     late = pv.filter(ev != F.col("log_date")).select(ev.alias("event_day"), "device", "log_date")
-    late = late.checkpoint(eager=True)
+    late = materialize(late)
     late_days = late.select("event_day").distinct()
     known = stored_slices(spark, store)
     known_days = sorted({d for _, d in known})
