@@ -1,9 +1,10 @@
-"""A keyed table: immutable Parquet snapshots and an atomically switched
-``_CURRENT`` pointer.
+"""A keyed table: immutable Parquet snapshots and numbered commit markers.
 
-Writers produce a whole new snapshot and then switch the pointer with one
-rename, so readers always see a complete table and a failed write leaves the
-previous snapshot live.  Keyed replace uses a null-safe anti-join, so a NULL
+Writers produce a whole new snapshot, then create the next commit marker
+``_commit-<sequence>`` naming it, with one atomic rename.  Readers follow
+the highest marker, so they always see a complete table, and a failed write
+leaves the previous snapshot live.  Nothing is ever overwritten or deleted;
+one writer per table is assumed.  Keyed replace uses a null-safe anti-join, so a NULL
 key column matches NULL.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from viewtally.sources import fs
 
-CURRENT = "_CURRENT"
+COMMIT = "_commit-"
 
 
 class KeyedTable:
@@ -30,8 +31,16 @@ class KeyedTable:
         self.keys = list(keys)
         self.columns = [f.name for f in schema.fields]
 
+    def _commits(self) -> list[str]:
+        return [
+            n for n in fs.list_names(self.spark, self.path) if n.startswith(COMMIT) and n[len(COMMIT) :].isdigit()
+        ]
+
     def current(self) -> str | None:
-        name = fs.read_text(self.spark, f"{self.path}/{CURRENT}")
+        commits = self._commits()
+        if not commits:
+            return None
+        name = fs.read_text(self.spark, f"{self.path}/{max(commits)}")
         return f"{self.path}/{name.strip()}" if name else None
 
     def read(self) -> DataFrame:
@@ -44,7 +53,9 @@ class KeyedTable:
         name = f"snapshot-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         snap = f"{self.path}/{name}"
         rows.select(*self.columns).write.mode("errorifexists").parquet(snap, compression="snappy")
-        fs.write_text(self.spark, f"{self.path}/{CURRENT}", name)
+        commits = self._commits()
+        sequence = int(max(commits)[len(COMMIT) :]) + 1 if commits else 1
+        fs.write_text(self.spark, f"{self.path}/{COMMIT}{sequence:012d}", name)
         return snap
 
     def _without(self, keys_df: DataFrame, on: list[str]) -> DataFrame:

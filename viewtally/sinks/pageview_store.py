@@ -66,19 +66,21 @@ def write_slices(
 
 
 def mark_complete(spark: SparkSession, store: str, slices: Iterable[tuple[str, str]], run_id: str) -> None:
-    """Record that these slices of run ``run_id`` are committed."""
+    """Record that these slices of run ``run_id`` are committed: one marker
+    file per slice and run, created once and never rewritten."""
+    done = completed_slices(spark, store, run_id)
     for device, day in slices:
-        fs.write_text(spark, f"{store}/{COMPLETED}/{device}_{day}", run_id)
+        if (device, day) not in done:
+            fs.write_text(spark, f"{store}/{COMPLETED}/{run_id}_{device}_{day}", "")
 
 
 def completed_slices(spark: SparkSession, store: str, run_id: str) -> set[tuple[str, str]]:
     done = set()
     for name in fs.list_names(spark, f"{store}/{COMPLETED}"):
-        if name.endswith(".tmp") or "_" not in name:
+        if name.endswith(".tmp") or not name.startswith(run_id + "_"):
             continue
-        if (fs.read_text(spark, f"{store}/{COMPLETED}/{name}") or "").strip() == run_id:
-            device, day = name.split("_", 1)
-            done.add((device, day))
+        device, day = name[len(run_id) + 1 :].split("_", 1)
+        done.add((device, day))
     return done
 
 

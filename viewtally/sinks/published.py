@@ -1,10 +1,11 @@
 """Published report tables with keyed replace (upsert).
 
 Each of the seven report tables is a KeyedTable: immutable Parquet
-snapshots plus a small ``_CURRENT`` file naming the live one.  An upsert reads the live snapshot, drops the rows whose key arrives
-again (a null-safe anti-join), adds the new rows and writes a new snapshot;
-only then is ``_CURRENT`` switched, by an atomic rename.  A failed run leaves
-the old snapshot live and readable, and repeating an upsert changes nothing.
+snapshots plus numbered commit markers naming the live one.  An upsert reads
+the live snapshot, drops the rows whose key arrives again (a null-safe
+anti-join), adds the new rows and writes a new snapshot; only then is the
+next commit marker created, by an atomic rename.  A failed run leaves the old
+snapshot live and readable, and repeating an upsert changes nothing.
 
 Publishing replaces and adds; it never deletes a key the new figures do not
 cover, so stale rows for other keys stay.  Groups with a NULL key column are

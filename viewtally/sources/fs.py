@@ -48,19 +48,19 @@ def delete(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename."""
+    """Create a small text file atomically: write a sibling, then rename it
+    to ``path``, which must not exist yet."""
+    import uuid
+
     fs = _fs(spark, path)
-    tmp = _path(spark, path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = _path(spark, f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    dst = _path(spark, path)
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    if not fs.rename(tmp, dst):
-        raise OSError(f"could not publish {path}")
+    if not fs.rename(tmp, _path(spark, path)):
+        raise OSError(f"could not create {path}; it may already exist")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
