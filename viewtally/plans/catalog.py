@@ -220,6 +220,10 @@ def run_session_stats_daily(spark: SparkSession, root: str) -> DataFrame:
     return _op("sessions", "session_stats_daily")(page_views(spark, root))
 
 
+def run_session_entry_exit_pages(spark: SparkSession, root: str) -> DataFrame:
+    return _op("sessions", "session_entry_exit_pages")(page_views(spark, root))
+
+
 def run_path_transitions(spark: SparkSession, root: str) -> DataFrame:
     return _op("sessions", "path_transitions")(page_views(spark, root))
 
