@@ -36,7 +36,7 @@ def logs(scratch):
     write(os.path.join(day, "c1", "log-1.tsv"), (pc_line(1) + "\n" + pc_line(2) + "\n").encode())
     # deeper folder, CRLF endings, a byte-order mark and no final newline
     write(os.path.join(day, "spool", "c2", "log-2.tsv"), ("﻿" + pc_line(3) + "\r\n" + pc_line("4]")).encode())
-    # junk that is not a log: parses to nothing, does not stop the others
+    # junk bytes made up for the test, not a log: parse to nothing, do not stop the others
     write(os.path.join(day, "c3", "log-3.tsv.gz"), b"\x1f\x8b\x08junk")
     write(os.path.join(root, "mb", "2024-01-02", "c1", "log-1.tsv"), (mb_line(7) + "\n" + mb_line(7) + "\n").encode())
     write(os.path.join(root, "pc", "2024-01-03", "c1", "log-1.tsv"), (pc_line(9) + "\n").encode())
@@ -119,6 +119,7 @@ def test_corrupt_parquet_skipped_and_binary_time_read(spark, scratch):
     spark.createDataFrame(
         [(bytearray(b"2024-01-02 09:00:00"), 1, 2, 0)], "dt binary, guid long, age int, gender int"
     ).coalesce(1).write.parquet(folder)
+    # a corrupt file made up for the test, sorting before the good one
     write(os.path.join(folder, "a-junk.parquet"), b"not parquet at all")
     rows = read_demographic_feed(spark, folder).collect()
     assert [(r.dt, r.guid, r.age) for r in rows] == [("2024-01-02 09:00:00", 1, 2)]
