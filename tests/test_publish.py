@@ -99,3 +99,32 @@ def test_missing_slice_fails_before_publishing(spark, scratch):
     with pytest.raises(MissingSliceError):
         jobs.traffic_job(spark, store_dir, store, ["2024-01-02"])  # PC needs MB for location
     assert store.read(OVERVIEW).count() == 0
+
+
+def test_mobile_only_pass_leaves_location_alone(spark, scratch):
+    store_dir = os.path.join(scratch, "store")
+    budgets = {("PC", "2024-01-02"): 1, ("MB", "2024-01-02"): 1}
+    write_slices(pv_rows(spark, GOLDEN), store_dir, budgets)
+    store = PublishedStore(spark, os.path.join(scratch, "pub"))
+    jobs.traffic_job(spark, store_dir, store, ["2024-01-02"], ["MB"])
+    assert store.read(LOCATION).count() == 0
+    assert {r.device for r in store.read(OVERVIEW).collect()} == {"MB"}
+    jobs.traffic_job(spark, store_dir, store, ["2024-01-02"], ["PC"])
+    # A desktop pass counts both devices' rows for the location report.
+    assert sorted(tuple(r) for r in store.read(LOCATION).collect()) == [
+        ("2024-01-01", 5, 1, 1),
+        ("2024-01-02", 0, 1, 2),
+        ("2024-01-02", 5, 1, 3),
+    ]
+
+
+def test_restate_can_limit_the_late_row_search(spark, scratch):
+    store_dir = os.path.join(scratch, "store")
+    budgets = {("PC", "2024-01-02"): 1, ("MB", "2024-01-02"): 1}
+    write_slices(pv_rows(spark, GOLDEN), store_dir, budgets)
+    store = PublishedStore(spark, os.path.join(scratch, "pub"))
+    result = jobs.restate_late_days(spark, store_dir, store, arrival_days=["2024-01-05"])
+    assert result.publish is None and store.read(OVERVIEW).count() == 0
+    result = jobs.restate_late_days(spark, store_dir, store, arrival_days=["2024-01-02"])
+    assert [r.event_day for r in result.days.collect()] == ["2024-01-01"]
+    assert sorted(tuple(r) for r in store.read(OVERVIEW).collect()) == [("2024-01-01 23", "PC", 1, 1)]

@@ -353,7 +353,9 @@ class RestateResult:
     publish: PublishResult | None
 
 
-def restate_late_days(spark: SparkSession, store: str, published: PublishedStore) -> RestateResult:
+def restate_late_days(
+    spark: SparkSession, store: str, published: PublishedStore, arrival_days: Iterable[str] | None = None
+) -> RestateResult:
     """Recompute every event day that has rows in another day's folder.
 
     The daily job publishes each arrival day on its own, so a few late rows
@@ -361,11 +363,15 @@ def restate_late_days(spark: SparkSession, store: str, published: PublishedStore
     E, reads every slice holding rows of E (E's own folders and the folders
     its late rows arrived in), recomputes the five reports over all of E's
     rows and upserts them.  Only the small set of (device, folder) slices
-    reaches the driver, never the rows.
+    reaches the driver, never the rows.  ``arrival_days`` limits the search
+    for late rows to those folders (e.g. the last few days) instead of the
+    whole table.
     """
     from viewtally.sources.tables import stored_slices
 
     pv = read_page_view_store(spark, store)
+    if arrival_days is not None:
+        pv = pv.filter(F.col("log_date").isin(sorted(set(arrival_days))))
     ev = event_day(F.col("time"))
     late = pv.filter(ev != F.col("log_date")).select(ev.alias("event_day"), "device", "log_date")
     late = materialize(late)
