@@ -85,3 +85,22 @@ def test_feed_schema_rejected(spark, tmp_path):
     )
     with pytest.raises(FeedSchemaError):
         read_demographic_feed(spark, str(tmp_path / "feed"))
+
+
+def test_visitor_sample_is_repeatable_and_near_ten_percent(spark):
+    from viewtally.operators.visitors import sample_by_visitor
+
+    rows = [(g, "PC" if g % 3 else "MB") for g in range(9007199254740993, 9007199254740993 + 20000)]
+    rows += [(0, "PC"), (0, "MB"), (9007199254740993, "MB")]
+    pv = spark.createDataFrame(rows, "guid long, device string").repartition(5)
+    picked = {r.guid for r in sample_by_visitor(pv).collect()}
+    again = {r.guid for r in sample_by_visitor(pv.repartition(3)).collect()}
+    assert picked == again
+    share = len(picked) / 20001
+    assert 0.09 <= share <= 0.11
+    # every row of a sampled visitor is kept, whatever its device
+    kept = sample_by_visitor(pv).groupBy("guid").count().collect()
+    total = {}
+    for g, _ in rows:
+        total[g] = total.get(g, 0) + 1
+    assert all(total[r.guid] == r["count"] for r in kept)
