@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtally.operators import audience, traffic
-from viewtally.sources.feed import read_demographic_feed
+from viewtally.operators import audience, calendar, models, parse, publication, ranking, sessions, sketches, traffic, visitors
+from viewtally.sources.feed import feed_quality, read_demographic_feed
+from viewtally.sources.fs import work_dir
 from viewtally.sources.tables import read_page_views, read_table, table_path
 
 
@@ -76,33 +77,23 @@ def run_audience_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_parse_raw_logs(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.parse import parse_lines
-
-    return parse_lines(raw_lines(spark, root), keep=["file_path", "line_no", "device", "log_date"])
+    return parse.parse_lines(raw_lines(spark, root), keep=["file_path", "line_no", "device", "log_date"])
 
 
 def run_quarantine_bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.parse import quarantine_lines
-
-    return quarantine_lines(raw_lines(spark, root))
+    return parse.quarantine_lines(raw_lines(spark, root))
 
 
 def run_ingest_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.parse import ingest_quality
-
-    return ingest_quality(raw_lines(spark, root))
+    return parse.ingest_quality(raw_lines(spark, root))
 
 
 def run_duplicate_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.parse import duplicate_lines
-
-    return duplicate_lines(raw_lines(spark, root))
+    return parse.duplicate_lines(raw_lines(spark, root))
 
 
 def prior_published_traffic(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.publication import published_traffic
-
-    return published_traffic(read_table(spark, root, "prior_overview"), read_table(spark, root, "prior_reports"))
+    return publication.published_traffic(read_table(spark, root, "prior_overview"), read_table(spark, root, "prior_reports"))
 
 
 def computed_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -113,190 +104,156 @@ def computed_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_published_drift(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.publication import published_drift
-
-    return published_drift(computed_traffic(spark, root), prior_published_traffic(spark, root))
+    return publication.published_drift(computed_traffic(spark, root), prior_published_traffic(spark, root))
 
 
 def run_report_consistency_check(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.publication import report_consistency
-
-    return report_consistency(read_table(spark, root, "prior_overview"), read_table(spark, root, "prior_reports"))
-
-
-def _op(module: str, name: str):
-    import importlib
-
-    return getattr(importlib.import_module(f"viewtally.operators.{module}"), name)
+    return publication.report_consistency(read_table(spark, root, "prior_overview"), read_table(spark, root, "prior_reports"))
 
 
 def run_weekly_users(spark: SparkSession, root: str) -> DataFrame:
-    return _op("calendar", "weekly_users")(page_views(spark, root))
+    return calendar.weekly_users(page_views(spark, root))
 
 
 def run_monthly_users(spark: SparkSession, root: str) -> DataFrame:
-    return _op("calendar", "monthly_users")(page_views(spark, root))
+    return calendar.monthly_users(page_views(spark, root))
 
 
 def run_rolling_seven_day_users(spark: SparkSession, root: str) -> DataFrame:
-    return _op("calendar", "rolling_seven_day_users")(page_views(spark, root))
+    return calendar.rolling_seven_day_users(page_views(spark, root))
 
 
 def run_day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
-    return _op("calendar", "day_over_day_change")(page_views(spark, root))
+    return calendar.day_over_day_change(page_views(spark, root))
 
 
 def run_peak_hour_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return _op("calendar", "peak_hour_per_day")(page_views(spark, root))
+    return calendar.peak_hour_per_day(page_views(spark, root))
 
 
 def run_hourly_traffic_share(spark: SparkSession, root: str) -> DataFrame:
-    return _op("calendar", "hourly_traffic_share")(page_views(spark, root))
+    return calendar.hourly_traffic_share(page_views(spark, root))
 
 
 def run_late_rows_by_folder_day(spark: SparkSession, root: str) -> DataFrame:
-    return _op("calendar", "late_rows_by_folder_day")(page_views(spark, root))
+    return calendar.late_rows_by_folder_day(page_views(spark, root))
 
 
 def run_unparsed_guid_share(spark: SparkSession, root: str) -> DataFrame:
-    return _op("calendar", "unparsed_guid_share")(page_views(spark, root))
+    return calendar.unparsed_guid_share(page_views(spark, root))
 
 
 def run_cross_device_users(spark: SparkSession, root: str) -> DataFrame:
-    return _op("visitors", "cross_device_users")(page_views(spark, root))
+    return visitors.cross_device_users(page_views(spark, root))
 
 
 def run_new_vs_returning_visitors(spark: SparkSession, root: str) -> DataFrame:
-    return _op("visitors", "new_vs_returning_visitors")(page_views(spark, root))
+    return visitors.new_vs_returning_visitors(page_views(spark, root))
 
 
 def run_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return _op("visitors", "retention_cohorts")(page_views(spark, root))
+    return visitors.retention_cohorts(page_views(spark, root))
 
 
 def run_views_per_user_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return _op("visitors", "views_per_user_histogram")(page_views(spark, root))
+    return visitors.views_per_user_histogram(page_views(spark, root))
 
 
 def run_visitor_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return _op("visitors", "visitor_profiles")(page_views(spark, root))
+    return visitors.visitor_profiles(page_views(spark, root))
 
 
 def run_crawler_guids(spark: SparkSession, root: str) -> DataFrame:
-    return _op("visitors", "crawler_guids")(page_views(spark, root))
+    return visitors.crawler_guids(page_views(spark, root))
 
 
 def run_traffic_overview_without_crawlers(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.traffic import traffic_overview
-
-    return traffic_overview(_op("visitors", "without_crawlers")(page_views(spark, root)))
+    return traffic.traffic_overview(visitors.without_crawlers(page_views(spark, root)))
 
 
 def run_sample_page_views_by_visitor(spark: SparkSession, root: str) -> DataFrame:
-    return _op("visitors", "sample_by_visitor")(page_views(spark, root))
+    return visitors.sample_by_visitor(page_views(spark, root))
 
 
 def run_demographic_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return _op("visitors", "demographic_coverage")(page_views(spark, root), demographic_feed(spark, root))
+    return visitors.demographic_coverage(page_views(spark, root), demographic_feed(spark, root))
 
 
 def run_audience_age_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return _op("visitors", "audience_age_by_category")(page_views(spark, root), demographic_feed(spark, root))
+    return visitors.audience_age_by_category(page_views(spark, root), demographic_feed(spark, root))
 
 
 def run_top_paths_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return _op("ranking", "top_paths_per_day")(page_views(spark, root))
+    return ranking.top_paths_per_day(page_views(spark, root))
 
 
 def run_top_locations_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return _op("ranking", "top_locations_per_day")(page_views(spark, root))
+    return ranking.top_locations_per_day(page_views(spark, root))
 
 
 def run_sessionize_views(spark: SparkSession, root: str) -> DataFrame:
-    return _op("sessions", "sessionize_views")(page_views(spark, root))
+    return sessions.sessionize_views(page_views(spark, root))
 
 
 def run_session_stats_daily(spark: SparkSession, root: str) -> DataFrame:
-    return _op("sessions", "session_stats_daily")(page_views(spark, root))
+    return sessions.session_stats_daily(page_views(spark, root))
 
 
 def run_session_entry_exit_pages(spark: SparkSession, root: str) -> DataFrame:
-    return _op("sessions", "session_entry_exit_pages")(page_views(spark, root))
+    return sessions.session_entry_exit_pages(page_views(spark, root))
 
 
 def run_path_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return _op("sessions", "path_transitions")(page_views(spark, root))
+    return sessions.path_transitions(page_views(spark, root))
 
 
 def run_path_rank(spark: SparkSession, root: str) -> DataFrame:
-    sessions = importlib_module("sessions")
     return sessions.path_rank(sessions.path_transitions(page_views(spark, root)))
 
 
-def importlib_module(module: str):
-    import importlib
-
-    return importlib.import_module(f"viewtally.operators.{module}")
-
-
 def run_validate_demographic_feed(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.sources.feed import feed_quality
-
     return feed_quality(demographic_feed(spark, root))
 
 
 def run_approx_hourly_users(spark: SparkSession, root: str) -> DataFrame:
-    return _op("sketches", "approx_hourly_users")(page_views(spark, root))
+    return sketches.approx_hourly_users(page_views(spark, root))
 
 
 def run_approx_daily_users_by_browser(spark: SparkSession, root: str) -> DataFrame:
-    return _op("sketches", "approx_daily_users_by_browser")(page_views(spark, root))
+    return sketches.approx_daily_users_by_browser(page_views(spark, root))
 
 
 def run_approx_weekly_users_from_sketches(spark: SparkSession, root: str) -> DataFrame:
     """Daily sketches are stored as a table in the shared work folder, then
     merged into weeks from that table alone."""
-    from viewtally.operators.sketches import daily_sketches, weekly_from_sketches
-    from viewtally.sources.fs import work_dir
-
     folder = work_dir(spark, "daily-sketches")
-    daily_sketches(page_views(spark, root)).write.parquet(f"{folder}/sketches")
-    return weekly_from_sketches(spark.read.parquet(f"{folder}/sketches"))
+    sketches.daily_sketches(page_views(spark, root)).write.parquet(f"{folder}/sketches")
+    return sketches.weekly_from_sketches(spark.read.parquet(f"{folder}/sketches"))
 
 
 def run_approx_top_paths(spark: SparkSession, root: str) -> DataFrame:
-    return _op("sketches", "approx_top_paths")(page_views(spark, root))
+    return sketches.approx_top_paths(page_views(spark, root))
 
 
 def run_approx_views_per_user_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return _op("sketches", "approx_views_per_user_quantiles")(page_views(spark, root))
+    return sketches.approx_views_per_user_quantiles(page_views(spark, root))
 
 
 def run_predict_unknown_age(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.models import predict_unknown_age
-
-    return predict_unknown_age(page_views(spark, root), demographic_feed(spark, root)).predictions
+    return models.predict_unknown_age(page_views(spark, root), demographic_feed(spark, root)).predictions
 
 
 def run_predict_unknown_gender(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.models import predict_unknown_gender
-
-    return predict_unknown_gender(page_views(spark, root), demographic_feed(spark, root)).predictions
+    return models.predict_unknown_gender(page_views(spark, root), demographic_feed(spark, root)).predictions
 
 
 def run_visitor_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.models import visitor_clusters
-
-    return visitor_clusters(page_views(spark, root), demographic_feed(spark, root))
+    return models.visitor_clusters(page_views(spark, root), demographic_feed(spark, root))
 
 
 def run_forecast_hourly_views(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.models import forecast_hourly_views
-
-    return forecast_hourly_views(page_views(spark, root), "2025-11-10")
+    return models.forecast_hourly_views(page_views(spark, root), "2025-11-10")
 
 
 def run_detect_hourly_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    from viewtally.operators.models import detect_hourly_anomalies
-
-    return detect_hourly_anomalies(page_views(spark, root))
+    return models.detect_hourly_anomalies(page_views(spark, root))
