@@ -52,10 +52,15 @@ def write_slices(
     )
     cols = list(hash_columns or PAGE_VIEW_COLUMNS)
     bucket = F.pmod(F.xxhash64(*cols), F.coalesce(F.element_at(budget_map, _slice_key()), F.lit(1)))
-    total = int(sum(budgets.values()))
+    # Hashing each (slice, bucket) into exactly as many partitions as buckets
+    # would leave about a third of the tasks empty and double up others;
+    # four times as many partitions evens task sizes.  A bucket still lands in
+    # one task, so a slice never exceeds its file budget, and empty tasks
+    # write no file.
+    partitions = 4 * int(sum(budgets.values()))
     (
         rows.select(*PAGE_VIEW_COLUMNS, bucket.alias("_bucket"))
-        .repartition(total, "device", "log_date", "_bucket")
+        .repartition(partitions, "device", "log_date", "_bucket")
         .drop("_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
