@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from viewtally.plans import jobs
 from viewtally.sinks import pageview_store

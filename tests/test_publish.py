@@ -3,14 +3,11 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from viewtally.operators.traffic import traffic_overview
 from viewtally.plans import jobs
-from viewtally.schema import ALL_TABLES, BROWSER, LOCATION, OVERVIEW, TIME_FRAME, TRAFFIC_TABLES
+from viewtally.schema import BROWSER, LOCATION, OVERVIEW, TIME_FRAME
 from viewtally.sinks.pageview_store import write_slices
 from viewtally.sinks.published import PublishedStore
-from viewtally.sources.tables import read_page_view_store
 
 PV = "time string, browser int, os int, loc int, domain string, path string, guid long, category string, device string, log_date string"
 

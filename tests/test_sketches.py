@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from viewtally.operators.sketches import approx_top_paths, heavy_hitter_summary

@@ -19,19 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions import event_day
-from viewtally.operators import audience, traffic
-from viewtally.operators.parse import line_checks, parse_lines, to_page_views
+from viewtally.operators import audience
+from viewtally.operators.parse import parse_lines, to_page_views
 from viewtally.schema import (
     AGE,
     AUDIENCE_TABLES,
-    BROWSER,
     DEVICES,
     GENDER,
     LOCATION,
-    OS,
-    OVERVIEW,
     PUBLISHED_KEY,
-    TIME_FRAME,
     TRAFFIC_TABLES,
     ReportTable,
 )
