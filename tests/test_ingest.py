@@ -122,3 +122,12 @@ def test_corrupt_parquet_skipped_and_binary_time_read(spark, scratch):
     write(os.path.join(folder, "a-junk.parquet"), b"not parquet at all")
     rows = read_demographic_feed(spark, folder).collect()
     assert [(r.dt, r.guid, r.age) for r in rows] == [("2024-01-02 09:00:00", 1, 2)]
+
+
+def test_large_files_go_through_the_text_source(spark, logs):
+    exact = read_log_lines(spark, logs, [("MB", "2024-01-02"), ("PC", "2024-01-03")]).collect()
+    split = read_log_lines(spark, logs, [("MB", "2024-01-02"), ("PC", "2024-01-03")], large_file_bytes=10).collect()
+    assert sorted((r.device, r.log_date, r.file_path, r.value) for r in exact) == sorted(
+        (r.device, r.log_date, r.file_path, r.value) for r in split
+    )
+    assert {r.line_no for r in split} == {None}

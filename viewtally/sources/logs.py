@@ -44,11 +44,31 @@ def day_folder(log_root: str, device: str, day: str) -> str:
     return f"{log_root.rstrip('/')}/{DEVICE_FOLDERS[device]}/{day}"
 
 
+# Files above this size are read with the splittable text source instead of
+# as whole-file byte rows (which cannot exceed 2 GB and take one task each).
+LARGE_FILE_BYTES = 1 << 30
+
+
+def _large_files(spark: SparkSession, folders: list[str], limit: int) -> list[str]:
+    """Paths of visible files over ``limit`` bytes under the folders."""
+    out = []
+    conf = spark._jsc.hadoopConfiguration()
+    for folder in folders:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        it = jpath.getFileSystem(conf).listFiles(jpath, True)
+        while it.hasNext():
+            st = it.next()
+            if st.getLen() > limit and not str(st.getPath().getName()).startswith(("_", ".")):
+                out.append(str(st.getPath()))
+    return out
+
+
 def read_log_lines(
     spark: SparkSession,
     log_root: str,
     slices: Iterable[tuple[str, str]],
     require: bool = True,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """All lines of every file under the requested day folders, at any depth.
 
@@ -66,22 +86,43 @@ def read_log_lines(
             raise MissingSliceError(f"log folder missing: {folder}")
     if not folders:
         raise MissingSliceError(f"no log folders for {slices}")
-    files = (
+    large = _large_files(spark, folders, large_file_bytes)
+    reader = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .option("ignoreCorruptFiles", True)
         .option("ignoreMissingFiles", True)
-        .load(folders)
     )
+    if large:
+        # Exact byte reading for every file but the large ones.
+        skip = set(large)
+        files = reader.load(folders).filter(~F.col("path").isin(sorted(skip)))
+    else:
+        files = reader.load(folders)
     by_folder = {v: k for k, v in DEVICE_FOLDERS.items()}
     root_re = _regex_quote(_strip_scheme(log_root.rstrip("/")))
     parts = r"\A.*?" + root_re + r"/([^/]+)/([^/]+)/"
-    device = F.element_at(
-        F.create_map(*[F.lit(x) for kv in by_folder.items() for x in kv]), F.regexp_extract("path", parts, 1)
+
+    def slice_of(path):
+        device = F.element_at(
+            F.create_map(*[F.lit(x) for kv in by_folder.items() for x in kv]), F.regexp_extract(path, parts, 1)
+        )
+        return device.alias("device"), F.regexp_extract(path, parts, 2).alias("log_date")
+
+    lines = split_files(files.select(*slice_of(F.col("path")), "path", "content"), log_root)
+    if not large:
+        return lines
+    # Large files: split across tasks by the text source on "\n" only.  A
+    # byte-order mark at the file start is dropped and lines carry no number.
+    text = (
+        spark.read.option("lineSep", "\n")
+        .option("ignoreCorruptFiles", True)
+        .text(large)
+        .select(F.col("_metadata.file_path").alias("path"), "value")
     )
-    day = F.regexp_extract("path", parts, 2)
-    return split_files(
-        files.select(device.alias("device"), day.alias("log_date"), "path", "content"), log_root
+    rel = F.regexp_replace(F.col("path"), r"\A.*?" + root_re + "/", "")
+    return lines.unionByName(
+        text.select(*slice_of(F.col("path")), rel.alias("file_path"), F.lit(None).cast("int").alias("line_no"), "value")
     )
 
 
