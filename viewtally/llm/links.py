@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.sinks.checkpoint import materialize
@@ -53,26 +53,39 @@ def connected(edges: DataFrame) -> DataFrame:
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
 
 
-def grouped(members: DataFrame, similar: Callable[[DataFrame], DataFrame], known: DataFrame | None = None) -> DataFrame:
+def grouped(
+    members: DataFrame,
+    similar: Callable[[DataFrame], DataFrame],
+    known: DataFrame | None = None,
+    possible: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
+) -> DataFrame:
     """``id`` and ``component`` for all ids that are linked with another.
 
-    ``members`` has ``key`` and ``id``, both long.  ``similar`` keeps those pairs (``a``,
-    ``b``) that are links.  ``known`` has links that need no comparison.
+    ``members`` has ``key`` and ``id``, both long, and ``info``, by whose smallest value the
+    member is chosen with which the others are first compared.  ``similar`` keeps those pairs
+    (``a``, ``b``) that are links.  ``known`` has links that need no comparison.
+    ``possible`` tells from the ``info`` of two members whether their key may
+    link them; each link must pass it under at least one key.
     """
-    pivots = members.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last").select("key", "pivot")
-    shared = materialize(members.join(pivots, "key").select("key", "id", "pivot").distinct())
-    first = similar(shared.filter("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
-    edges = first if known is None else first.union(known.select("a", "b"))
-    edges = materialize(edges)
+    pivots = members.groupBy("key").agg(F.min(F.struct("info", "id")).alias("pivot"), F.min("id").alias("low"), F.max("id").alias("high"))
+    pivots = pivots.filter("low < high").select("key", F.col("pivot.id").alias("pivot"), F.col("pivot.info").alias("pivot_info"))
+    shared = materialize(members.join(pivots, "key"))
+
+    def ordered(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    first = shared.filter((F.col("id") != F.col("pivot")) & possible(F.col("info"), F.col("pivot_info")))
+    edges = similar(first.select(*ordered("id", "pivot")).distinct())
+    edges = materialize(edges if known is None else edges.union(known.select("a", "b")))
     groups = connected(edges)
 
     placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-    placed = materialize(placed.join(main.select("key", F.col("main.component").alias("main")), "key"))
-    others = placed.filter("component != main").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    across = placed.join(others, "key").filter(
-        "component != other_component and id != pivot and other != pivot and (component = main or id < other)"
-    )
-    more = similar(across.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    placed = materialize(placed.join(main.select("key", F.col("main.component").alias("main")), "key").filter("id != pivot"))
+    others = placed.filter("component != main").select(
+        "key", F.col("id").alias("other"), F.col("component").alias("other_component"), F.col("info").alias("other_info"))
+    across = placed.join(others, (placed["key"] == others["key"]) & (F.col("component") != F.col("other_component"))
+                         & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("other"))) & possible(F.col("info"), F.col("other_info")))
+    more = similar(across.select(*ordered("id", "other")).distinct())
     return connected(edges.union(more))
