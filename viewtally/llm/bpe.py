@@ -30,8 +30,8 @@ from viewtally.sources.tables import read_table
 #: Cuts a text into the pieces that are merged on their own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-REMEMBERED_PIECES = 400_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PIECES = 100_000
+REMEMBERED_PAIRS = 300_000
 
 
 class BytePairEncoder:
