@@ -83,7 +83,7 @@ def test_quality_figures(docs):
 
 def test_lines_that_recur_between_different_neighbours_are_removed(spark):
     menu = "home news sport contact"
-    rows = [(i, f"{menu}\n" + " ".join(f"w{i}x{k}" for k in range(60))) for i in range(30)]
+    rows = [(i, f"{menu}\n" + " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{k}" for k in range(60))) for i in range(30)]
     copies = [(100 + i, "same first line here\n" + " ".join(f"c{k}" for k in range(60))) for i in range(30)]
     table = spark.createDataFrame([(i, t, "a") for i, t in rows + copies], "doc_id long, text string, source string")
     kept = {r.doc_id: r.text for r in quality.keep_good(table).collect()}
