@@ -140,4 +140,4 @@ def normalize_category(category: Column) -> Column:
 
     White space includes carriage returns, tabs and Unicode spaces.
     """
-    return F.lower(F.regexp_replace(category, r"\A\s+|\s+\z", ""))
+    return F.lower(F.regexp_replace(category, r"(?U)\A\s+|\s+\z", ""))

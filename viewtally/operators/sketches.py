@@ -64,8 +64,9 @@ def weekly_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 # Counters kept per device by the heavy-hitter summary: estimates are low by
-# at most N/(k+1), 0.1% of the device's rows.
-HEAVY_HITTER_COUNTERS = 1000
+# at most N/(k+1), 0.1% of the device's rows.  Ranks up to k+1 = 1000 are the most
+# that Spark cuts off in each task before the shuffle.
+HEAVY_HITTER_COUNTERS = 999
 
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
@@ -119,7 +120,7 @@ def heavy_hitter_summary(pv: DataFrame, k: int = HEAVY_HITTER_COUNTERS) -> DataF
 def approx_top_paths(pv: DataFrame, share: float = 0.0075, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Paths with estimated views of at least ``share`` of their device's rows.
 
-    With k = 1000 the estimate is within 0.1% of N of the truth, so every path
+    With k = 999 the estimate is within 0.1% of N of the truth, so every path
     at 1% of N or more is listed and none under 0.75% is.
     """
     totals = pv.groupBy("device").agg(F.count(F.lit(1)).alias("_n"))

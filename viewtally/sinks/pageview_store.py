@@ -105,7 +105,9 @@ def compact(
     The compacted rows are first written to ``work`` (a folder this run owns)
     and then written over their slices with dynamic partition overwrite, so
     the table is never read and overwritten by the same job and each slice
-    switches whole.  Returns (files before, budget) per slice.
+    switches whole.  An unreadable file, or a staged copy with another number of
+    rows, stops the run before anything is replaced.  Returns (files before,
+    budget) per slice.
     """
     from viewtally.sources.tables import read_page_view_store
 
@@ -113,7 +115,11 @@ def compact(
     before = {s: slice_file_count(spark, store, *s) for s in chosen}
     budgets = {s: file_budget(n, ratio) for s, n in before.items()}
     staged = f"{work.rstrip('/')}/compact"
-    write_slices(read_page_view_store(spark, store, chosen), staged, budgets)
-    write_slices(read_page_view_store(spark, staged, chosen), store, budgets)
+    current = read_page_view_store(spark, store, chosen, skip_corrupt=False)
+    write_slices(current, staged, budgets)
+    copy = read_page_view_store(spark, staged, chosen, skip_corrupt=False)
+    if current.count() != copy.count():
+        raise RuntimeError(f"the compacted copy of {store} does not hold all its rows")
+    write_slices(copy, store, budgets)
     fs.delete(spark, staged)
     return {s: (before[s], budgets[s]) for s in chosen}

@@ -46,16 +46,18 @@ def read_page_view_store(
     store: str,
     slices: Iterable[tuple[str, str]] | None = None,
     require: bool = True,
+    skip_corrupt: bool = True,
 ) -> DataFrame:
     """Read the partitioned page-view store, optionally only some slices.
 
     The slice filter is on partition columns, so Spark prunes every other
     folder at planning time.  A filter on an absent slice would silently
-    return nothing, so with ``require`` a missing slice is an error.
+    return nothing, so with ``require`` a missing slice is an error.  Whoever
+    replaces what is read must not skip corrupt files.
     """
     df = (
         spark.read.schema(PAGE_VIEW)
-        .option("ignoreCorruptFiles", True)
+        .option("ignoreCorruptFiles", skip_corrupt)
         .option("basePath", store)
         .parquet(store)
     )
@@ -69,6 +71,7 @@ def read_page_view_store(
         if missing:
             raise MissingSliceError(f"page-view slices missing: {missing}")
     cond = F.lit(False)
-    for device, day in wanted:
-        cond = cond | ((F.col("device") == device) & (F.col("log_date") == day))
+    for device in sorted({device for device, _ in wanted}):
+        days = [day for other, day in wanted if other == device]
+        cond = cond | ((F.col("device") == device) & F.col("log_date").isin(days))
     return df.filter(cond)
