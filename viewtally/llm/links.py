@@ -1,9 +1,10 @@
 """Connected groups of similar rows, found without listing all pairs of a group.
 
 Rows that might be similar share a key.  A key can be shared by a third of all
-rows, so its members are first compared with one of them only.  What is then
-connected needs no further comparison; only members of a key that still lie in
-different groups are compared with each other.  No link between two groups is
+rows, so its members are first compared with one of them only, then those left
+over with one of theirs, a few times.  What is then connected needs no further
+comparison; only members of a key that still lie in different groups are compared
+with each other.  No link between two groups is
 missed, and a key whose members are all alike costs one comparison each.
 """
 
@@ -18,6 +19,8 @@ from viewtally.sinks.checkpoint import materialize
 
 #: Rows of a small table of numbers that may be sent to every executor (about 16 bytes each).
 SMALL_ROWS = 1_000_000
+#: Further members of a key with which the rest is compared before all remaining pairs are.
+MORE_PIVOTS = 3
 
 
 def sized_broadcast(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
@@ -79,10 +82,27 @@ def grouped(
     edges = materialize(edges if known is None else edges.union(known.select("a", "b")))
     groups = connected(edges)
 
-    placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-    placed = materialize(placed.join(main.select("key", F.col("main.component").alias("main")), "key").filter("id != pivot"))
+    def apart(groups: DataFrame) -> tuple[DataFrame, int]:
+        """Members of keys that hold several groups, with the largest, and how many pairs they could make."""
+        placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+        main = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all")).filter("all > main.n")
+        main = materialize(main.select("key", F.col("main.component").alias("main"), ((F.col("all") - F.col("main.n")) * F.col("all").cast("double")).alias("pairs")))
+        return materialize(placed.join(main.drop("pairs"), "key").filter("id != pivot")), main.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0]
+
+    placed, pairs = apart(groups)
+    for attempt in range(MORE_PIVOTS):
+        if pairs <= placed.count():
+            break
+        # Members outside the largest group may form large groups too: compare them with one of their own.
+        others = placed.filter("component != main")
+        chosen = others.groupBy("key").agg(F.min_by(F.struct("id", "component", "info"), F.xxhash64("id", F.lit(attempt))).alias("next"))
+        near = others.join(chosen, "key").filter((F.col("component") != F.col("next.component")) & possible(F.col("info"), F.col("next.info")))
+        near = near.select("id", F.col("next.id").alias("next")).select(*ordered("id", "next"))
+        edges = materialize(edges.union(similar(near.distinct())))
+        groups = connected(edges)
+        placed, pairs = apart(groups)
+
     others = placed.filter("component != main").select(
         "key", F.col("id").alias("other"), F.col("component").alias("other_component"), F.col("info").alias("other_info"))
     across = placed.join(others, (placed["key"] == others["key"]) & (F.col("component") != F.col("other_component"))
