@@ -131,3 +131,20 @@ def test_large_files_go_through_the_text_source(spark, logs):
         (r.device, r.log_date, r.file_path, r.value) for r in split
     )
     assert {r.line_no for r in split} == {None}
+
+
+def test_slice_and_quarantine_follow_corrected_logs(spark, scratch):
+    root, store, bad = (os.path.join(scratch, name) for name in ("logs", "store", "quarantine"))
+    file = os.path.join(root, "pc", "2024-01-06", "c1", "log-1.tsv")
+
+    def ingested():
+        jobs.ingest(spark, root, store, [("PC", "2024-01-06")], quarantine_store=bad)
+        return read_page_view_store(spark, store, [("PC", "2024-01-06")]).count(), spark.read.parquet(bad).count()
+
+    write(file, (pc_line(1) + "\n").encode())
+    assert ingested() == (1, 0)
+    # a line cut short on purpose for the test
+    write(file, b"too\tshort\n")
+    assert ingested() == (0, 1)
+    write(file, (pc_line(1) + "\n" + pc_line(2) + "\n").encode())
+    assert ingested() == (2, 0)

@@ -125,3 +125,13 @@ def test_restate_can_limit_the_late_row_search(spark, scratch):
     result = jobs.restate_late_days(spark, store_dir, store, arrival_days=["2024-01-02"])
     assert [r.event_day for r in result.days.collect()] == ["2024-01-01"]
     assert sorted(tuple(r) for r in store.read(OVERVIEW).collect()) == [("2024-01-01 23", "PC", 1, 1)]
+
+
+def test_restated_day_counts_late_rows_of_every_folder(spark, scratch):
+    store_dir = os.path.join(scratch, "store")
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
+    rows = [("PC", day, "2024-01-01 10:00:00", 1, 1, 1, guid) for guid, day in enumerate(days, 1)]
+    write_slices(pv_rows(spark, rows), store_dir, {("PC", day): 1 for day in days})
+    store = PublishedStore(spark, os.path.join(scratch, "pub"))
+    jobs.restate_late_days(spark, store_dir, store, arrival_days=["2024-01-03"])
+    assert [(r.user, r.view) for r in store.read(OVERVIEW).collect()] == [(3, 3)]

@@ -36,6 +36,7 @@ from viewtally.sinks.pageview_store import (
     completed_slices,
     file_budget,
     mark_complete,
+    replace_slices,
     write_slices,
 )
 from viewtally.sinks.published import PublishedStore, to_long
@@ -122,23 +123,18 @@ def ingest(
         parsed = to_page_views(parse_lines(lines, keep=["log_date"]))
         write_slices(parsed, store, {s: file_budget(counts[s][0], ratio) for s in batch})
         if quarantine_store:
-            write_quarantine(lines, quarantine_store)
+            write_quarantine(lines, quarantine_store, batch)
         mark_complete(spark, store, batch, run_id)
     return IngestResult(chosen, sorted(done), {s: counts[s][0] for s in chosen})
 
 
-def write_quarantine(lines: DataFrame, quarantine_store: str) -> None:
+def write_quarantine(lines: DataFrame, quarantine_store: str, slices: Iterable[tuple[str, str]]) -> None:
     """Store the dropped and fallback lines beside the ingested slices, one
-    folder per slice, replaced on re-ingest like the slice itself."""
+    folder per slice, replaced on re-ingest like the slice itself, also when
+    the corrected logs have no such lines left."""
     from viewtally.operators.parse import quarantine_lines
 
-    (
-        quarantine_lines(lines)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("device", "log_date")
-        .parquet(quarantine_store)
-    )
+    replace_slices(quarantine_lines(lines), quarantine_store, slices)
 
 
 # ---------------------------------------------------------------- reports
@@ -296,13 +292,15 @@ def daily_run(
     day: str | None = None,
     device: str | None = None,
     today: _dt.date | None = None,
+    quarantine_store: str | None = None,
 ) -> list[PublishResult]:
     """One day's run: ingest, then traffic reports, then demographic reports.
 
     Arguments mirror the command line ``[day [device]]``: no day means
     yesterday; ``pc`` or ``mb`` picks one device, anything else both.  Every
     input the run needs is checked first, so a missing folder fails the run
-    before anything is written or published.
+    before anything is written or published.  Bad lines go to
+    ``quarantine_store``, by default a folder beside the page-view store.
     """
     day = day or default_day(today)
     devices = select_devices(device)
@@ -315,7 +313,7 @@ def daily_run(
             raise MissingSliceError(f"demographic feed folder missing: {feed_slice_folder(feed_root, d, dd)}")
     if "PC" in devices and "MB" not in devices and not fs.is_dir(spark, slice_path(store, "MB", day)):
         raise MissingSliceError(f"location report needs the MB slice of {day}")
-    ingest(spark, log_root, store, needed_logs)
+    ingest(spark, log_root, store, needed_logs, quarantine_store or f"{store.rstrip('/')}_quarantine")
     return [
         traffic_job(spark, store, published, [day], devices),
         demographics_job(spark, feed_root, published, [day], devices),
@@ -359,19 +357,19 @@ def restate_late_days(
     E, reads every slice holding rows of E (E's own folders and the folders
     its late rows arrived in), recomputes the five reports over all of E's
     rows and upserts them.  Only the small set of (device, folder) slices
-    reaches the driver, never the rows.  ``arrival_days`` limits the search
-    for late rows to those folders (e.g. the last few days) instead of the
-    whole table.
+    reaches the driver, never the rows.  ``arrival_days`` repairs only the
+    event days with late rows in those folders (e.g. of the last few days);
+    their figures still count the rows of every folder.
     """
     from viewtally.sources.tables import stored_slices
 
     pv = read_page_view_store(spark, store)
-    if arrival_days is not None:
-        pv = pv.filter(F.col("log_date").isin(sorted(set(arrival_days))))
     ev = event_day(F.col("time"))
-    late = pv.filter(ev != F.col("log_date")).select(ev.alias("event_day"), "device", "log_date")
+    late = pv.filter(ev != F.col("log_date")).select(ev.alias("event_day"), "device", "log_date").distinct()
     late = materialize(late)
-    late_days = late.select("event_day").distinct()
+    chosen = late if arrival_days is None else late.filter(F.col("log_date").isin(sorted(set(arrival_days))))
+    late_days = materialize(chosen.select("event_day").distinct())
+    late = late.join(late_days, "event_day", "left_semi")
     known = stored_slices(spark, store)
     known_days = sorted({d for _, d in known})
     own = {r[0] for r in late_days.filter(F.col("event_day").isin(known_days)).collect()}

@@ -41,9 +41,10 @@ def write_slices(
     budgets: Mapping[tuple[str, str], int],
     hash_columns: Iterable[str] | None = None,
 ) -> None:
-    """Replace the slices present in ``rows`` (page-view shape).
+    """Replace the slices in ``budgets`` with ``rows`` (page-view shape).
 
-    ``budgets`` gives the maximum number of files for each slice written.
+    ``budgets`` gives the maximum number of files for each slice.  A slice
+    without rows becomes empty.
     """
     if not budgets:
         raise ValueError("no slices to write")
@@ -58,16 +59,26 @@ def write_slices(
     # one task, so a slice never exceeds its file budget, and empty tasks
     # write no file.
     partitions = 4 * int(sum(budgets.values()))
+    dealt = rows.select(*PAGE_VIEW_COLUMNS, bucket.alias("_bucket")).repartition(partitions, "device", "log_date", "_bucket")
+    replace_slices(dealt.drop("_bucket"), store, budgets)
+
+
+def replace_slices(rows: DataFrame, store: str, slices: Iterable[tuple[str, str]]) -> None:
+    """Write ``rows`` over their slices, and nothing over those of ``slices`` that have no rows."""
+    spark = rows.sparkSession
+    before = {s: fs.list_names(spark, slice_path(store, *s)) for s in slices}
     (
-        rows.select(*PAGE_VIEW_COLUMNS, bucket.alias("_bucket"))
-        .repartition(partitions, "device", "log_date", "_bucket")
-        .drop("_bucket")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy("device", "log_date")
         .parquet(store)
     )
+    # Dynamic overwrite leaves a slice alone if no row falls into it.
+    nothing = spark.createDataFrame([], rows.drop("device", "log_date").schema)
+    for s, names in before.items():
+        if fs.list_names(spark, slice_path(store, *s)) == names:
+            nothing.write.mode("overwrite").option("compression", "snappy").parquet(slice_path(store, *s))
 
 
 def mark_complete(spark: SparkSession, store: str, slices: Iterable[tuple[str, str]], run_id: str) -> None:

@@ -100,7 +100,7 @@ def read_log_lines(
     else:
         files = reader.load(folders)
     by_folder = {v: k for k, v in DEVICE_FOLDERS.items()}
-    root_re = _regex_quote(_strip_scheme(log_root.rstrip("/")))
+    root_re = path_pattern(log_root)
     parts = r"\A.*?" + root_re + r"/([^/]+)/([^/]+)/"
 
     def slice_of(path):
@@ -141,8 +141,7 @@ def split_files(files: DataFrame, log_root: str | None) -> DataFrame:
     if log_root is None:
         rel = F.col("path")
     else:
-        root_uri = log_root.rstrip("/")
-        rel = F.regexp_replace(F.col("path"), r"\A.*?" + _regex_quote(_strip_scheme(root_uri)) + "/", "")
+        rel = F.regexp_replace(F.col("path"), r"\A.*?" + path_pattern(log_root) + "/", "")
     return files.select(
         "device",
         "log_date",
@@ -157,6 +156,11 @@ def split_files(files: DataFrame, log_root: str | None) -> DataFrame:
     )
 
 
+def path_pattern(folder: str) -> str:
+    """A regular expression for the path of ``folder``, whatever its scheme."""
+    return _regex_quote(_strip_scheme(folder.rstrip("/")))
+
+
 def _strip_scheme(uri: str) -> str:
     if ":" in uri.split("/", 1)[0]:
         rest = uri.split(":", 1)[1]
