@@ -8,6 +8,7 @@ import re
 import statistics
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -155,6 +156,40 @@ def test_scores_of_words_alone(docs):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / size) for w in words))
 
 
+def test_scores_are_the_same_however_much_of_the_model_is_joined(spark, docs, monkeypatch):
+    whole = {r.doc_id: tuple(r) for r in ngram_lm.score(docs, ngram_lm.train(docs)).collect()}
+    monkeypatch.setattr(ngram_lm, "MOST_ENTRIES", 20)
+    model = ngram_lm.train(docs)
+    assert len(model.frequent) <= 40 < model.entries.count()
+    for r in ngram_lm.score(docs, model).collect():
+        assert tuple(r) == pytest.approx(whole[r.doc_id])
+
+
+def test_chances_after_a_word_sum_to_one(spark):
+    chance = np.random.default_rng(8)
+    words = [f"w{k}" for k in range(6)]
+    texts = [" ".join(words[k] for k in np.minimum(np.cumsum(chance.integers(0, 3, 12)) % 7, 5)) for _ in range(60)]
+    model = ngram_lm.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    asked = ["w0", "w0 w1"]
+    scores = dict(zip(asked, (10 ** r.score for r in ngram_lm.score(
+        spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string").coalesce(1), model).orderBy("doc_id").collect())))
+    entries = {r.entry: r for r in model.frequent.itertuples()}
+    size = model.tokens + model.distinct + 1
+    tokens = next(ngram_lm.token_slices(pa.array([" ".join(words)])))[1]
+
+    def follows(before, word):
+        known, pair = entries[int(word.astype(np.int64))], entries.get(int(ngram_lm.pair_hashes(np.array([before]), np.array([word])).astype(np.int64)[0]))
+        return 10 ** (known.base + entries[int(before.astype(np.int64))].gain + (pair.gain if pair else 0)) / size
+
+    for before in tokens:
+        # Words never seen share what the counts plus one leave.
+        unseen = 10 ** entries[int(before.astype(np.int64))].gain / size
+        assert sum(follows(before, w) for w in tokens) + unseen == pytest.approx(1, abs=1e-6)
+    end, first = tokens[-1], tokens[0]
+    assert scores["w0"] == pytest.approx(follows(end, first) * follows(first, end))
+    assert scores["w0 w1"] == pytest.approx(follows(end, first) * follows(first, tokens[1]) * follows(tokens[1], end))
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line = "the quick brown fox jumps over the lazy dog near the river bank today"
     table = spark.createDataFrame(

@@ -5,10 +5,11 @@ occurs at all.  How far to trust the former depends on how frequent the word
 before is: contexts are grouped by frequency, and expectation-maximisation on
 counts held out from the estimates learns one weight per group.
 
-All words are counted exactly.  Words and word pairs that make up at least one in
-``MOST_ENTRIES`` tokens, of which there can only be so many, are sent to every
-task; other words are scored by a join, and other pairs leave their share of
-a context to the word's own frequency, so chances still sum to one.
+All words and word pairs are counted.  A pair belongs to the model from its second
+occurrence (``LEAST_PAIR``); what pairs seen once would take of a context goes to the
+words' own frequencies, so chances still sum to one.  The model is a table that
+grows with the text.  Its most frequent entries, of which there can only be so many,
+are sent to every task, and the others are joined.
 
 Words are runs outside white space with A-Z in lower case, and every text ends with an
 end token.  A null or blank text has only that token.  Without training rows every
@@ -23,17 +24,26 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from viewtally.llm.bins import bin_of, counted
 from viewtally.llm.text_arrays import mix, word_slices
-from viewtally.sinks.checkpoint import materialize
+from viewtally.sources.fs import work_dir
 from viewtally.sources.tables import read_table
 
+#: A word or pair that makes up more than one in so many tokens is sent to every task.
 MOST_ENTRIES = 100_000
+#: Occurrences from which a pair of words belongs to the model.
+LEAST_PAIR = 2
+#: Bits that tell which entries exist, so that other pairs need no join.
+FILTER_BITS = 1 << 27
+#: Bits of one bitmap of Spark's bitmap functions, which number bits from 1.
+PART_BITS = 1 << 15
 END = np.uint64(0)
-GROUPS = 48
+GROUPS = 64
+#: Steps per doubling in which the gain of a pair is rounded to learn the weights.
+STEPS = 8
 ROUNDS = 50
 
 
@@ -50,114 +60,108 @@ def contexts(tokens: np.ndarray) -> np.ndarray:
 
 
 def pair_hashes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+    # Plus one, as two end tokens would else get the entry of one.
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens + np.uint64(1))
 
 
-@dataclass
-class Table:
-    """Numbers by 64-bit hash, as sorted arrays."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray) -> Table:
-        order = np.argsort(keys)
-        return cls(keys[order], values[order])
+@F.pandas_udf(LongType())
+def pair_entry(before: pd.Series, word: pd.Series) -> pd.Series:
+    return pd.Series(pair_hashes(before.to_numpy().astype(np.uint64), word.to_numpy().astype(np.uint64)).astype(np.int64))
 
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """Values, 0 where a key is missing."""
-        if not len(self.keys):
-            return np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], 0)
 
-
-@dataclass
-class Model:
-    tokens: int
-    distinct: int
-    words: DataFrame
-    frequent: Table
-    follows: Table
-    #: For a context's hash: its weight times the share of its pairs that are frequent.
-    spoken_for: Table
+def stored(df: DataFrame, name: str) -> DataFrame:
+    path = work_dir(df.sparkSession, f"ngram-{name}")
+    df.write.parquet(path, mode="overwrite")
+    return df.sparkSession.read.parquet(path)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (hash) and ``n`` of all tokens."""
+def ngram_counts(docs: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """``n`` and ``held_out`` (its part in rows set apart) of each ``word``, or of each ``before`` and ``word``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in range(0, batch.num_rows, 2000):
-                found = [tokens for _, tokens, _ in token_slices(batch.column("text")[part : part + 2000])]
-                words, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"word": words.astype(np.int64), "n": n.astype(np.int64)})
-
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+            apart, first = batch.column("apart").to_numpy(zero_copy_only=False), 0
+            for texts, tokens, owners in token_slices(batch.column("text")):
+                columns = [contexts(tokens), tokens][-len(names) :]
+                _, at, same = np.unique(pair_hashes(*columns) if len(names) > 1 else tokens, return_index=True, return_inverse=True)
+                held_out = np.bincount(same, apart[first + owners])
+                counts = [c[at] for c in columns] + [np.bincount(same), held_out]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in counts], [*names, "n", "held_out"])
+                first += texts
 
-def frequent_pairs(docs: DataFrame, frequent: Table, least: float) -> pd.DataFrame:
-    """``before``, ``word``, ``n`` and ``held_out`` (its part in held-out rows) of pairs seen ``least`` times."""
+    found = docs.mapInArrow(run, ", ".join(f"{c} long" for c in (*names, "n", "held_out")))
+    return found.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("held_out").alias("held_out"))
+
+
+def context_group(n: str) -> Column:
+    return F.floor(F.log2(F.greatest(n, F.lit(1)))).cast("int")
+
+
+def learn_weights(pairs: DataFrame, size: float) -> list[float]:
+    """For each group of contexts, how far to trust what follows them, learned on the held-out counts."""
+    estimate = (F.col("n") - F.col("held_out")) / F.greatest(F.col("context") - F.col("context_held_out"), F.lit(1))
+    pairs = pairs.withColumn("estimate", estimate)
+    about = pairs.groupBy("before").agg(
+        F.greatest(1 - F.sum("estimate"), F.lit(1e-6)).alias("free"), F.first("context").alias("context"),
+        (F.first("context_held_out") - F.sum("held_out")).alias("seen"))
+    known = pairs.join(about.select("before", "free"), "before").select(
+        "context", (F.col("estimate") * size / (F.col("alone") + 1) + F.col("free")).alias("ratio"), F.col("held_out").alias("seen"))
+    # How much likelier the pair estimate makes a held-out token than its own frequency does.
+    ratios = known.union(about.select("context", F.col("free").alias("ratio"), "seen")).filter("seen > 0")
+    step = F.round(F.log2("ratio") * STEPS).cast("int")
+    found = ratios.groupBy(context_group("context").alias("group"), step.alias("step")).agg(F.sum("seen").alias("seen")).toPandas()
+    group, seen, ratio = found["group"].to_numpy(int), found["seen"].to_numpy(float), 2.0 ** (found["step"].to_numpy(float) / STEPS)
+    weights, total = np.full(GROUPS, 0.5), np.bincount(group, seen, GROUPS)
+    for _ in range(ROUNDS):
+        w = weights[group]
+        explained = np.bincount(group, seen * w * ratio / (w * ratio + 1 - w), GROUPS)
+        weights = np.where(total > 0, np.clip(explained / np.maximum(total, 1), 0, 0.999), 0.5)
+    return weights.tolist()
 
-    def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        for _, tokens, _ in token_slices(batch.column("text")):
-            np.add.at(total, bin_of(pair_hashes(contexts(tokens), tokens)), 1)
 
-    full = docs.sparkSession.sparkContext.broadcast(counted(docs.select("text"), count) >= least)
+@dataclass
+class Model:
+    """``entries`` has, by hash, what each word and pair adds to a text's figures; ``frequent`` is its top."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            apart = batch.column("apart").to_numpy(zero_copy_only=False)
-            first, found = 0, []
-            for texts, tokens, owners in token_slices(batch.column("text")):
-                before = contexts(tokens)
-                keep = full.value[bin_of(pair_hashes(before, tokens))]
-                found.append(pd.DataFrame({"before": before[keep], "word": tokens[keep], "apart": apart[first + owners[keep]]}))
-                first += texts
-            pairs = pd.concat(found).groupby(["before", "word"], as_index=False).agg(n=("apart", "size"), held_out=("apart", "sum"))
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[c].to_numpy().astype(np.int64)) for c in pairs], ["before", "word", "n", "held_out"])
-
-    found = docs.select("text", "apart").mapInArrow(run, "before long, word long, n long, held_out long")
-    pairs = found.groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("held_out").alias("held_out")).filter(F.col("n") >= least).toPandas()
-    return pairs.astype({"before": np.uint64, "word": np.uint64})
-
-
-def learn_weights(pairs: pd.DataFrame, frequent: Table, total: int, distinct: int) -> pd.DataFrame:
-    """Add to each pair its context's ``group`` and ``weight``, learned on the held-out counts."""
-    pairs = pairs.assign(context=frequent.get(pairs["before"].to_numpy()))
-    pairs["group"] = np.log2(np.maximum(pairs["context"], 1)).astype(int)
-    share = pairs["held_out"].sum() / max(1, pairs["n"].sum())
-    estimate = (pairs["n"] - pairs["held_out"]) / np.maximum(pairs["context"] * (1 - share), 1)
-    alone = (frequent.get(pairs["word"].to_numpy()) + 1) / (total + distinct + 1)
-    by_context = pairs.assign(kept=estimate).groupby("before").agg(group=("group", "first"), context=("context", "first"), kept=("kept", "sum"), seen=("held_out", "sum"))
-    free = (1 - by_context["kept"]).clip(lower=1e-6)
-    unseen = (by_context["context"] * share - by_context["seen"]).clip(lower=0)
-    ratio = estimate / alone + pairs["before"].map(free)
-    weights = np.full(GROUPS + 16, 0.5)
-    for _ in range(ROUNDS):
-        w, v = weights[pairs["group"]], weights[by_context["group"]]
-        explained = np.bincount(pairs["group"], pairs["held_out"] * w * ratio / (w * ratio + 1 - w), len(weights))
-        explained += np.bincount(by_context["group"], unseen * v * free / (v * free + 1 - v), len(weights))
-        seen = np.bincount(pairs["group"], pairs["held_out"], len(weights)) + np.bincount(by_context["group"], unseen, len(weights))
-        weights = np.where(seen > 0, np.clip(explained / np.maximum(seen, 1e-9), 0, 0.999), 0.5)
-    return pairs.assign(weight=weights[pairs["group"]])
+    tokens: int
+    distinct: int
+    entries: DataFrame
+    frequent: pd.DataFrame
 
 
 def train(docs: DataFrame, key: str = "doc_id") -> Model:
-    """Count words and frequent pairs in ``docs``; a fifth of the rows is held out to learn the weights."""
+    """Count the words and pairs of ``docs``; a fifth of the rows is held out to learn the weights."""
     docs = docs.select("text", (F.pmod(F.xxhash64(key), F.lit(5)) == 0).cast("int").alias("apart"))
-    words = materialize(word_counts(docs))
+    words = stored(ngram_counts(docs, ("word",)), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(total / MOST_ENTRIES, 2.0)
-    top = words.filter(F.col("n") >= least).toPandas()
-    frequent = Table.of(top["word"].to_numpy().astype(np.uint64), top["n"].to_numpy(float))
-    pairs = learn_weights(frequent_pairs(docs, frequent, least), frequent, total, distinct)
-    chance = pairs["weight"] * pairs["n"] / np.maximum(pairs["context"], pairs["n"])
-    taken = chance.groupby(pairs["before"]).sum()
-    return Model(total, distinct, words, frequent,
-                 Table.of(pair_hashes(pairs["before"].to_numpy(), pairs["word"].to_numpy()), chance.to_numpy()),
-                 Table.of(taken.index.to_numpy().astype(np.uint64), taken.to_numpy()))
+    size = float(total + distinct + 1)
+    pairs = ngram_counts(docs, ("before", "word")).filter(F.col("n") >= LEAST_PAIR)
+    pairs = pairs.join(words.toDF("before", "context", "context_held_out"), "before")
+    pairs = stored(pairs.join(words.select("word", F.col("n").alias("alone")), "word"), "pairs")
+
+    weight = F.array(*map(F.lit, learn_weights(pairs, size)))[context_group("context")]
+    chance = weight * F.col("n") / F.col("context")
+    left = pairs.groupBy("before").agg((1 - F.sum(chance)).alias("left"))
+    # Every token is the context of one other, so what it leaves to the words alone is added with the token.
+    of_words = words.join(left.withColumnRenamed("before", "word"), "word", "left").select(
+        F.col("word").alias("entry"), "n", F.lit(1.0).alias("known"), F.log10(F.col("n") + 1).alias("base"),
+        F.log10(F.coalesce("left", F.lit(1.0))).alias("gain"))
+    of_pairs = pairs.join(left, "before").select(
+        pair_entry("before", "word").alias("entry"), "n", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"),
+        F.log10(1 + chance * size / (F.col("alone") + 1) / F.col("left")).alias("gain"))
+    entries = stored(of_words.union(of_pairs), "entries")
+    frequent = entries.filter(F.col("n") > total / MOST_ENTRIES).drop("n").toPandas()
+    return Model(total, distinct, entries.filter(F.col("n") <= total / MOST_ENTRIES).drop("n"), frequent)
+
+
+def entry_filter(entries: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits in which the bits of all entries are set."""
+    bit = F.col("entry").bitwiseAND(FILTER_BITS - 1) + 1
+    parts = entries.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for part, found in parts.collect():
+        bits[part - 1] = np.frombuffer(found, np.uint8)
+    return bits
 
 
 def score(df: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -165,35 +169,40 @@ def score(df: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> D
 
     ``base_score`` uses the words' own frequencies alone, each count plus one.
     """
-    tables = df.sparkSession.sparkContext.broadcast((model.frequent, model.follows, model.spoken_for))
-    size = float(model.tokens + model.distinct + 1)
-    figures = ["n_tokens", "n_frequent", "frequent_part", "pair_part"]
+    top = model.frequent.sort_values("entry")
+    figures = ["known", "base", "gain"]
+    tables = df.sparkSession.sparkContext.broadcast((top["entry"].to_numpy(np.int64), top[figures].to_numpy(float), entry_filter(model.entries)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, follows, spoken_for = tables.value
+        hashes, values, bits = tables.value
         for batch in batches:
-            sums, rare, bounds = [], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+            first = 0
             for texts, tokens, owners in token_slices(batch.column("_text")):
-                n, before = frequent.get(tokens), contexts(tokens)
-                known = n > 0
-                left = 1 - spoken_for.get(before)
-                gain = np.log10(left + np.where(known, follows.get(pair_hashes(before, tokens)) * size / (n + 1), 0))
-                sums.append([np.bincount(owners, x, texts) for x in (np.ones(len(tokens)), known, np.where(known, np.log10(n + 1), 0), gain)])
-                rare.append(tokens[~known])
-                bounds.append(bounds[-1][-1] + np.cumsum(np.bincount(owners[~known], minlength=texts)))
-            columns = [np.concatenate(x) for x in zip(*sums)] or [np.zeros(0)] * 4
-            words = pa.ListArray.from_arrays(pa.array(np.concatenate(bounds), pa.int32()), np.concatenate(rare).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, columns), words], [*keep, *figures, "rare"])
+                entries = np.concatenate([tokens, pair_hashes(contexts(tokens), tokens)]).astype(np.int64)
+                owner = np.concatenate([owners, owners])
+                at = np.minimum(np.searchsorted(hashes, entries), max(len(hashes) - 1, 0))
+                found = hashes[at] == entries if len(hashes) else np.zeros(len(entries), bool)
+                sums = [np.bincount(owner[found], values[at[found], i], texts) for i in range(len(figures))]
+                part, position = np.divmod(entries & (FILTER_BITS - 1), PART_BITS)
+                other = np.flatnonzero(~found & (bits[part, position >> 3] >> (position & 7) & 1 > 0))
+                other = other[np.argsort(owner[other], kind="stable")]
+                bounds = np.searchsorted(owner[other], np.arange(texts + 1))
+                others = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(entries[other]))
+                rows = batch.slice(first, texts).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*rows, pa.array(np.bincount(owners, minlength=texts)), *map(pa.array, sums), others], names)
+                first += texts
 
+    names = [*keep, "n_tokens", *figures, "others"]
     rows = df.select(*keep, F.col("text").alias("_text"))
-    schema = rows.drop("_text").withColumns({x: F.lit(0.0) for x in figures} | {"rare": F.array(F.lit(0).cast("long"))}).schema
-    found = materialize(rows.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()))
-    others = found.select("_row", F.explode("rare").alias("word")).join(model.words, "word")
-    others = others.groupBy("_row").agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_part"))
-    base = F.col("frequent_part") + F.coalesce("_part", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(size))
+    schema = rows.drop("_text").withColumns(
+        {"n_tokens": F.lit(0).cast("long")} | {x: F.lit(0.0) for x in figures} | {"others": F.array(F.lit(0).cast("long"))}).schema
+    found = stored(rows.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "scores")
+    others = found.select("_row", F.explode("others").alias("entry")).join(model.entries, "entry")
+    others = others.groupBy("_row").agg(*(F.sum(x).alias(f"_{x}") for x in figures))
+    known, base, gain = (F.col(x) + F.coalesce(f"_{x}", F.lit(0.0)) for x in figures)
+    base = base - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))
     return found.join(others, "_row", "left").select(
-        *keep, F.col("n_tokens").cast("long").alias("n_tokens"), (F.col("n_frequent") + F.coalesce("_known", F.lit(0))).cast("long").alias("n_known"),
-        base.alias("base_score"), (base + F.col("pair_part")).alias("score"))
+        *keep, "n_tokens", known.cast("long").alias("n_known"), base.alias("base_score"), (base + gain).alias("score"))
 
 
 def score_report(spark: SparkSession, folder: str) -> DataFrame:
