@@ -33,7 +33,7 @@ from viewtally.sources.fs import work_dir
 from viewtally.sources.tables import read_table
 
 #: A word or pair that makes up more than one in so many tokens is sent to every task.
-MOST_ENTRIES = 100_000
+MOST_ENTRIES = 1_000_000
 #: Occurrences from which a pair of words belongs to the model.
 LEAST_PAIR = 2
 #: Bits that tell which entries exist, so that other pairs need no join.
