@@ -97,17 +97,23 @@ def context_group(n: str) -> Column:
     return F.floor(F.log2(F.greatest(n, F.lit(1)))).cast("int")
 
 
+def with_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Add how often the word occurs (``alone``), the context does, and all pairs of the context do (``followed``)."""
+    follow = pairs.groupBy("before").agg(F.sum("n").alias("followed"), F.sum("held_out").alias("followed_held_out"))
+    about = words.toDF("before", "context", "context_held_out").join(follow, "before")
+    return pairs.join(words.select("word", F.col("n").alias("alone")), "word").join(about, "before")
+
+
 def learn_weights(pairs: DataFrame, size: float) -> list[float]:
     """For each group of contexts, how far to trust what follows them, learned on the held-out counts."""
-    estimate = (F.col("n") - F.col("held_out")) / F.greatest(F.col("context") - F.col("context_held_out"), F.lit(1))
-    pairs = pairs.withColumn("estimate", estimate)
-    about = pairs.groupBy("before").agg(
-        F.greatest(1 - F.sum("estimate"), F.lit(1e-6)).alias("free"), F.first("context").alias("context"),
-        (F.first("context_held_out") - F.sum("held_out")).alias("seen"))
-    known = pairs.join(about.select("before", "free"), "before").select(
-        "context", (F.col("estimate") * size / (F.col("alone") + 1) + F.col("free")).alias("ratio"), F.col("held_out").alias("seen"))
-    # How much likelier the pair estimate makes a held-out token than its own frequency does.
-    ratios = known.union(about.select("context", F.col("free").alias("ratio"), "seen")).filter("seen > 0")
+    rest = F.greatest(F.col("context") - F.col("context_held_out"), F.lit(1))
+    free = F.greatest(1 - (F.col("followed") - F.col("followed_held_out")) / rest, F.lit(1e-6))
+    # How much likelier the pairs make a held-out token than its own frequency does.
+    known = (F.col("n") - F.col("held_out")) / rest * size / (F.col("alone") + 1) + free
+    # Tokens that form no pair of the model; each pair of their context stands for a part of them.
+    others = (F.col("context_held_out") - F.col("followed_held_out")) * F.col("n") / F.col("followed")
+    ratios = pairs.select("context", known.alias("ratio"), F.col("held_out").cast("double").alias("seen"))
+    ratios = ratios.union(pairs.select("context", free, others)).filter("seen > 0")
     step = F.round(F.log2("ratio") * STEPS).cast("int")
     found = ratios.groupBy(context_group("context").alias("group"), step.alias("step")).agg(F.sum("seen").alias("seen")).toPandas()
     group, seen, ratio = found["group"].to_numpy(int), found["seen"].to_numpy(float), 2.0 ** (found["step"].to_numpy(float) / STEPS)
@@ -115,7 +121,7 @@ def learn_weights(pairs: DataFrame, size: float) -> list[float]:
     for _ in range(ROUNDS):
         w = weights[group]
         explained = np.bincount(group, seen * w * ratio / (w * ratio + 1 - w), GROUPS)
-        weights = np.where(total > 0, np.clip(explained / np.maximum(total, 1), 0, 0.999), 0.5)
+        weights = np.where(total > 0, np.clip(explained / np.maximum(total, 1e-9), 0, 0.999), 0.5)
     return weights.tolist()
 
 
@@ -136,19 +142,18 @@ def train(docs: DataFrame, key: str = "doc_id") -> Model:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     size = float(total + distinct + 1)
     pairs = ngram_counts(docs, ("before", "word")).filter(F.col("n") >= LEAST_PAIR)
-    pairs = pairs.join(words.toDF("before", "context", "context_held_out"), "before")
-    pairs = stored(pairs.join(words.select("word", F.col("n").alias("alone")), "word"), "pairs")
+    pairs = stored(with_counts(pairs, words), "pairs")
 
     weight = F.array(*map(F.lit, learn_weights(pairs, size)))[context_group("context")]
+    left = 1 - weight * F.col("followed") / F.col("context")
     chance = weight * F.col("n") / F.col("context")
-    left = pairs.groupBy("before").agg((1 - F.sum(chance)).alias("left"))
     # Every token is the context of one other, so what it leaves to the words alone is added with the token.
-    of_words = words.join(left.withColumnRenamed("before", "word"), "word", "left").select(
-        F.col("word").alias("entry"), "n", F.lit(1.0).alias("known"), F.log10(F.col("n") + 1).alias("base"),
-        F.log10(F.coalesce("left", F.lit(1.0))).alias("gain"))
-    of_pairs = pairs.join(left, "before").select(
+    of_contexts = pairs.groupBy(F.col("before").alias("word")).agg(F.first(F.log10(left)).alias("gain"))
+    of_words = words.join(of_contexts, "word", "left").select(
+        F.col("word").alias("entry"), "n", F.lit(1.0).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.coalesce("gain", F.lit(0.0)).alias("gain"))
+    of_pairs = pairs.select(
         pair_entry("before", "word").alias("entry"), "n", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"),
-        F.log10(1 + chance * size / (F.col("alone") + 1) / F.col("left")).alias("gain"))
+        F.log10(1 + chance * size / (F.col("alone") + 1) / left).alias("gain"))
     entries = stored(of_words.union(of_pairs), "entries")
     frequent = entries.filter(F.col("n") > total / MOST_ENTRIES).drop("n").toPandas()
     return Model(total, distinct, entries.filter(F.col("n") <= total / MOST_ENTRIES).drop("n"), frequent)
