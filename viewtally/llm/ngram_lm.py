@@ -141,8 +141,8 @@ def train(docs: DataFrame, key: str = "doc_id") -> Model:
     words = stored(ngram_counts(docs, ("word",)), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     size = float(total + distinct + 1)
-    pairs = ngram_counts(docs, ("before", "word")).filter(F.col("n") >= LEAST_PAIR)
-    pairs = stored(with_counts(pairs, words), "pairs")
+    pairs = stored(ngram_counts(docs, ("before", "word")).filter(F.col("n") >= LEAST_PAIR), "pairs")
+    pairs = stored(with_counts(pairs, words), "contexts")
 
     weight = F.array(*map(F.lit, learn_weights(pairs, size)))[context_group("context")]
     left = 1 - weight * F.col("followed") / F.col("context")
