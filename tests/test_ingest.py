@@ -1,5 +1,6 @@
 """Ingest from raw log files: reading, slices, re-runs, file budgets, resume."""
 
+import gzip
 import os
 
 import pytest
@@ -124,13 +125,28 @@ def test_corrupt_parquet_skipped_and_binary_time_read(spark, scratch):
     assert [(r.dt, r.guid, r.age) for r in rows] == [("2024-01-02 09:00:00", 1, 2)]
 
 
-def test_large_files_go_through_the_text_source(spark, logs):
-    exact = read_log_lines(spark, logs, [("MB", "2024-01-02"), ("PC", "2024-01-03")]).collect()
-    split = read_log_lines(spark, logs, [("MB", "2024-01-02"), ("PC", "2024-01-03")], large_file_bytes=10).collect()
-    assert sorted((r.device, r.log_date, r.file_path, r.value) for r in exact) == sorted(
-        (r.device, r.log_date, r.file_path, r.value) for r in split
-    )
-    assert {r.line_no for r in split} == {None}
+def test_lines_are_the_same_at_every_file_size(spark, logs):
+    slices = [("MB", "2024-01-02"), ("PC", "2024-01-05")]
+    many = "".join(pc_line(k) + "\n" for k in range(300)) + "last line without an end"
+    write(os.path.join(logs, "pc", "2024-01-05", "c1", "log-1.tsv"), many.encode())
+    whole = sorted(map(tuple, read_log_lines(spark, logs, slices).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        parts = read_log_lines(spark, logs, slices, large_file_bytes=10)
+        assert sorted(map(tuple, parts.collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(whole) == 303
+
+
+def test_compressed_logs_are_read(spark, logs):
+    text = "".join(pc_line(k) + "\n" for k in range(50))
+    write(os.path.join(logs, "pc", "2024-01-04", "c1", "log-1.tsv.gz"), gzip.compress(text.encode()))
+    # cut short on purpose for the test: the file cannot be unpacked
+    write(os.path.join(logs, "pc", "2024-01-04", "c1", "log-2.tsv.gz"), gzip.compress(text.encode())[:12])
+    found = read_log_lines(spark, logs, [("PC", "2024-01-04")]).orderBy("line_no").collect()
+    assert [(r.line_no, r.value) for r in found] == [(k + 1, pc_line(k)) for k in range(50)]
 
 
 def test_slice_and_quarantine_follow_corrected_logs(spark, scratch):

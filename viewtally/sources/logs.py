@@ -4,8 +4,11 @@ Each file is read as bytes and split on ``\n`` here rather than with Spark's
 text reader, for two reasons: the text reader drops a UTF-8 byte-order mark at
 the start of a file (the raw line keeps it) and cannot number lines, which the
 quarantine and quality reports key on.  Bytes that are not UTF-8 become
-U+FFFD instead of failing the task.  A file therefore goes to one task;
-collector files are rotated, so this bounds task size by the rotation size.
+U+FFFD instead of failing the task.  Such a file goes to one task.
+
+Compressed files and those above ``LARGE_FILE_BYTES`` come from the text reader,
+which unpacks the former and splits the latter; their lines are numbered
+afterwards.  Only a byte-order mark at the start of such a file is lost.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.schema import DEVICES
@@ -44,23 +47,32 @@ def day_folder(log_root: str, device: str, day: str) -> str:
     return f"{log_root.rstrip('/')}/{DEVICE_FOLDERS[device]}/{day}"
 
 
-# Files above this size are read with the splittable text source instead of
-# as whole-file byte rows (which cannot exceed 2 GB and take one task each).
+# A whole file as one value cannot exceed 2 GB.
 LARGE_FILE_BYTES = 1 << 30
+COMPRESSED = r"\.(gz|bz2|deflate|zst|lz4|snappy)\z"
 
 
-def _large_files(spark: SparkSession, folders: list[str], limit: int) -> list[str]:
-    """Paths of visible files over ``limit`` bytes under the folders."""
-    out = []
-    conf = spark._jsc.hadoopConfiguration()
-    for folder in folders:
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        it = jpath.getFileSystem(conf).listFiles(jpath, True)
-        while it.hasNext():
-            st = it.next()
-            if st.getLen() > limit and not str(st.getPath().getName()).startswith(("_", ".")):
-                out.append(str(st.getPath()))
-    return out
+def _text_lines(spark: SparkSession, folders: list[str], limit: int) -> DataFrame:
+    """``path``, ``line_no`` and ``value`` of all lines in files that are compressed or over ``limit`` bytes."""
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+    lines = (
+        reader.option("ignoreCorruptFiles", True)
+        .option("ignoreMissingFiles", True)
+        .text(folders)
+        .filter((F.col("_metadata.file_size") > limit) | F.col("_metadata.file_path").rlike(COMPRESSED))
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.make_valid_utf8("value").alias("value"),
+        )
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    # A task reads each block in order: a line's number is its place there plus the lines of earlier blocks.
+    blocks = lines.groupBy("path", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("row") - F.col("first") + F.col("before") + 1
+    return lines.join(blocks, ["path", "block"]).select("path", number.cast("int").alias("line_no"), "value")
 
 
 def read_log_lines(
@@ -86,19 +98,14 @@ def read_log_lines(
             raise MissingSliceError(f"log folder missing: {folder}")
     if not folders:
         raise MissingSliceError(f"no log folders for {slices}")
-    large = _large_files(spark, folders, large_file_bytes)
-    reader = (
+    files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .option("ignoreCorruptFiles", True)
         .option("ignoreMissingFiles", True)
+        .load(folders)
+        .filter((F.col("length") <= large_file_bytes) & ~F.col("path").rlike(COMPRESSED))
     )
-    if large:
-        # Exact byte reading for every file but the large ones.
-        skip = set(large)
-        files = reader.load(folders).filter(~F.col("path").isin(sorted(skip)))
-    else:
-        files = reader.load(folders)
     by_folder = {v: k for k, v in DEVICE_FOLDERS.items()}
     root_re = path_pattern(log_root)
     parts = r"\A.*?" + root_re + r"/([^/]+)/([^/]+)/"
@@ -110,20 +117,9 @@ def read_log_lines(
         return device.alias("device"), F.regexp_extract(path, parts, 2).alias("log_date")
 
     lines = split_files(files.select(*slice_of(F.col("path")), "path", "content"), log_root)
-    if not large:
-        return lines
-    # Large files: split across tasks by the text source on "\n" only.  A
-    # byte-order mark at the file start is dropped and lines carry no number.
-    text = (
-        spark.read.option("lineSep", "\n")
-        .option("ignoreCorruptFiles", True)
-        .text(large)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
+    text = _text_lines(spark, folders, large_file_bytes)
     rel = F.regexp_replace(F.col("path"), r"\A.*?" + root_re + "/", "")
-    return lines.unionByName(
-        text.select(*slice_of(F.col("path")), rel.alias("file_path"), F.lit(None).cast("int").alias("line_no"), "value")
-    )
+    return lines.unionByName(text.select(*slice_of(F.col("path")), rel.alias("file_path"), "line_no", "value"))
 
 
 def split_files(files: DataFrame, log_root: str | None) -> DataFrame:
