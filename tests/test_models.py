@@ -57,3 +57,16 @@ def test_anomalies_flag_a_planted_spike(spark):
     pv = spark.createDataFrame(base + spike, "time string, device string, guid long")
     flagged = [r.hour for r in models.detect_hourly_anomalies(pv).filter("anomaly").collect()]
     assert flagged == ["2025-11-12 03"]
+
+
+def test_anomalies_flag_an_hour_without_views(spark):
+    rows = [
+        (f"2025-11-{d:02d} {h:02d}:{m:02d}:00", "PC", 1000 + m)
+        for d in range(3, 17)
+        for h in range(24)
+        for m in range(0, 60, 2)
+        if (d, h) != (11, 15)
+    ]
+    pv = spark.createDataFrame(rows, "time string, device string, guid long")
+    flagged = [(r.hour, r.views) for r in models.detect_hourly_anomalies(pv).filter("anomaly").collect()]
+    assert flagged == [("2025-11-11 15", 0)]

@@ -4,6 +4,7 @@ import pytest
 
 import viewtally.operators.audience as audience
 import viewtally.operators.traffic as traffic
+import viewtally.operators.visitors as visitors
 from tests.oracle import assert_same
 from viewtally.plans import catalog
 
@@ -20,6 +21,7 @@ CASES = [
     (catalog.run_audience_by_age, audience.AUDIENCE_BY_AGE_SQL),
     (catalog.run_audience_by_gender, audience.AUDIENCE_BY_GENDER_SQL),
     (catalog.run_audience_by_age_gender, audience.AUDIENCE_BY_AGE_GENDER_SQL),
+    (catalog.run_audience_by_age_location, visitors.AUDIENCE_BY_AGE_LOCATION_SQL),
 ]
 
 

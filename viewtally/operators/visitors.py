@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions import date_prefix, has_valid_date_prefix, hour_bucket, is_exact_datetime, normalize_category
+from viewtally.functions import date_prefix, event_day, has_valid_date_prefix, hour_bucket, is_exact_datetime, normalize_category
+from viewtally.operators.traffic import known_location
 
 
 def _visitor_days(pv: DataFrame) -> DataFrame:
@@ -171,6 +172,27 @@ def audience_age_by_category(pv: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def audience_by_age_location(pv: DataFrame, feed: DataFrame) -> DataFrame:
+    """Views and visitors per event day, age bracket and known location, both devices together."""
+    per = (
+        known_location(pv)
+        .filter(F.col("guid") != 0)
+        .groupBy("guid", event_day(F.col("time")).alias("time"), F.col("loc").alias("loc_id"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per.join(known_ages(feed), "guid").groupBy("time", "age", "loc_id").agg(
+        F.count(F.lit(1)).alias("user"), F.sum("n").alias("view")
+    )
+
+
+AUDIENCE_BY_AGE_LOCATION_SQL = """
+WITH ages AS (
+  SELECT guid, age FROM demographic_views WHERE guid IS NOT NULL AND age <> -1
+  GROUP BY guid, age QUALIFY row_number() OVER (PARTITION BY guid ORDER BY count(*) DESC, age) = 1)
+SELECT split_part(time, ' ', 1) AS time, age, loc AS loc_id, count(DISTINCT guid) AS "user", count(*) AS "view"
+FROM page_views JOIN ages USING (guid) WHERE guid <> 0 AND loc <> -1 GROUP BY 1, 2, 3
+"""
+
 _VALID_DAY = (
     "regexp_matches(time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} ') "
     "AND strftime(TRY_CAST(substr(time, 1, 10) AS DATE), '%Y-%m-%d') = substr(time, 1, 10)"

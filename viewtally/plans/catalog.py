@@ -76,6 +76,10 @@ def run_audience_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
     return audience.audience_by_age_gender(demographic_feed(spark, root))
 
 
+def run_audience_by_age_location(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.audience_by_age_location(page_views(spark, root), demographic_feed(spark, root))
+
+
 def run_parse_raw_logs(spark: SparkSession, root: str) -> DataFrame:
     return parse.parse_lines(raw_lines(spark, root), keep=["file_path", "line_no", "device", "log_date"])
 
