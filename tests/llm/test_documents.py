@@ -198,6 +198,32 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert found == {1: (f"{line}\nshort line", 0), 2: ("short line", 1), 3: ("", 2), 4: (None, 0), 5: ("", 0)}
 
 
+def edit_distance(a, b):
+    row = np.arange(len(b) + 1)
+    codes = np.array([ord(c) for c in b])
+    for i, c in enumerate(a, 1):
+        best = np.minimum(row[1:] + 1, row[:-1] + (codes != ord(c)))
+        row = np.minimum.accumulate(np.concatenate([[i], best]) - np.arange(len(b) + 1)) + np.arange(len(b) + 1)
+    return int(row[-1])
+
+
+@pytest.mark.parametrize("changed", [1, 2])
+def test_near_lines_are_found_as_by_comparing_all(spark, changed):
+    chance = np.random.default_rng(changed)
+    word = lambda: "".join(chance.choice(list("abcdefghijklmnop"), chance.integers(2, 10)))
+    pairs = []
+    for size in [8, 12, 20, 40, 100] * 20:
+        words = [word() for _ in range(size)]
+        other = list(words)
+        for at in chance.choice(size, changed, replace=False):
+            other[at] = word()
+        pairs.append((" ".join(words), " ".join(other)))
+    table = spark.createDataFrame([(2 * i + k, x) for i, pair in enumerate(pairs) for k, x in enumerate(pair)], "doc_id long, text string")
+    found = {r.doc_id // 2 for r in line_dedup.without_repeats(table).filter("n_removed > 0").collect()}
+    wanted = {i for i, (a, b) in enumerate(pairs) if 5 * edit_distance(a, b) <= max(len(a), len(b))}
+    assert len(wanted) > 80 and found == wanted
+
+
 def test_licence_with_changed_words_is_found(spark):
     text = "Some code.\nLicensed under the Apache License, Version 2.0.\nMore é text"
     table = spark.createDataFrame([(1, text), (2, None), (3, "nothing here")], "doc_id long, text string")
