@@ -195,7 +195,12 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     table = spark.createDataFrame(
         [(1, f"{line}\nshort line"), (2, f"short line\n{line.upper()}!"), (3, f"{line}\n{line}"), (4, None), (5, "")], "doc_id long, text string")
     found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeats(table).collect()}
-    assert found == {1: (f"{line}\nshort line", 0), 2: ("short line", 1), 3: ("", 2), 4: (None, 0), 5: ("", 0)}
+    assert found == {1: (f"{line}\nshort line", 0), 2: ("", 2), 3: ("", 2), 4: (None, 0), 5: ("", 0)}
+
+
+def test_short_repeats_go_and_bare_marks_stay(spark):
+    table = spark.createDataFrame([(1, "All rights reserved.\n\n* * *\n今日はとても良い天気ですね。"), (2, "* * *\nall rights reserved\n\n今日はとても良い天気ですね。\n今日はとても良い天気ですよ。")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeats(table).collect()}[2] == "* * *\n"
 
 
 def edit_distance(a, b):
@@ -224,6 +229,16 @@ def test_near_lines_are_found_as_by_comparing_all(spark, changed):
     assert len(wanted) > 80 and found == wanted
 
 
+def test_long_lines_may_differ_in_many_characters(spark):
+    chance = np.random.default_rng(4)
+    words = ["".join(chance.choice(list("abcdefgh"), 7)) for _ in range(700)]
+    near = ["changed" if i % 10 == 0 else w for i, w in enumerate(words)]
+    longer = words[:300] + ["inserted"] * 60 + words[300:]
+    unlike = ["changed" if i % 3 == 0 else w for i, w in enumerate(words)]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate([words, near, longer, unlike])], "doc_id long, text string")
+    assert [r.n_removed for r in line_dedup.without_repeats(table).orderBy("doc_id").collect()] == [0, 1, 1, 0]
+
+
 def test_licence_with_changed_words_is_found(spark):
     text = "Some code.\nLicensed under the Apache License, Version 2.0.\nMore é text"
     table = spark.createDataFrame([(1, text), (2, None), (3, "nothing here")], "doc_id long, text string")
