@@ -46,6 +46,11 @@ def test_clusters_cover_every_visitor(spark, sf001):
     assert clusters.select(F.max("cluster")).first()[0] < 6
 
 
+def arrived(pv):
+    """``pv`` with each view arriving on its own day."""
+    return pv.withColumn("log_date", F.substring("time", 1, 10))
+
+
 def test_anomalies_flag_a_planted_spike(spark):
     base = [
         (f"2025-11-{d:02d} {h:02d}:{m:02d}:00", "PC", 1000 + m)
@@ -54,7 +59,7 @@ def test_anomalies_flag_a_planted_spike(spark):
         for m in range(0, 60, 6)
     ]
     spike = [("2025-11-12 03:30:00", "PC", 5000 + i) for i in range(200)]
-    pv = spark.createDataFrame(base + spike, "time string, device string, guid long")
+    pv = arrived(spark.createDataFrame(base + spike, "time string, device string, guid long"))
     flagged = [r.hour for r in models.detect_hourly_anomalies(pv).filter("anomaly").collect()]
     assert flagged == ["2025-11-12 03"]
 
@@ -67,6 +72,23 @@ def test_anomalies_flag_an_hour_without_views(spark):
         for m in range(0, 60, 2)
         if (d, h) != (11, 15)
     ]
-    pv = spark.createDataFrame(rows, "time string, device string, guid long")
+    pv = arrived(spark.createDataFrame(rows, "time string, device string, guid long"))
     flagged = [(r.hour, r.views) for r in models.detect_hourly_anomalies(pv).filter("anomaly").collect()]
     assert flagged == [("2025-11-11 15", 0)]
+
+
+def test_anomalies_flag_a_day_without_views_on_any_device(spark):
+    rows = [
+        (f"2025-11-{d:02d} {h:02d}:{m:02d}:00", device, 1000 + m, f"2025-11-{d:02d}")
+        for device in ("MB", "PC")
+        for d in range(3, 24)
+        for h in range(24)
+        for m in range(0, 60, 2)
+        if d != 12
+    ]
+    stray = [("1999-01-01 05:00:00", "PC", 7, "2025-11-05")]
+    pv = spark.createDataFrame(rows + stray, "time string, device string, guid long, log_date string")
+    found = models.detect_hourly_anomalies(pv).collect()
+    assert len(found) == 2 * 21 * 24 + 1
+    flagged = {(r.device, r.hour, r.views) for r in found if r.anomaly and r.hour > "2000"}
+    assert flagged == {(d, f"2025-11-12 {h:02d}", 0) for d in ("MB", "PC") for h in range(24)}
