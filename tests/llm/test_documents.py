@@ -156,6 +156,13 @@ def test_scores_of_words_alone(docs):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / size) for w in words))
 
 
+def test_all_word_pairs_belong_to_the_model(docs):
+    model = ngram_lm.train(docs)
+    texts = [[None, *WORD.findall((r.text or "").translate(LOWER)), None] for r in docs.collect()]
+    pairs = {pair for words in texts for pair in itertools.pairwise(words)}
+    assert len(model.frequent) + model.entries.count() == model.distinct + len(pairs)
+
+
 def test_scores_are_the_same_however_much_of_the_model_is_joined(spark, docs, monkeypatch):
     whole = {r.doc_id: tuple(r) for r in ngram_lm.score(docs, ngram_lm.train(docs)).collect()}
     monkeypatch.setattr(ngram_lm, "MOST_ENTRIES", 20)

@@ -5,9 +5,7 @@ occurs at all.  How far to trust the former depends on how frequent the word
 before is: contexts are grouped by frequency, and expectation-maximisation on
 counts held out from the estimates learns one weight per group.
 
-All words and word pairs are counted.  A pair belongs to the model from its second
-occurrence (``LEAST_PAIR``); what pairs seen once would take of a context goes to the
-words' own frequencies, so chances still sum to one.  The model is a table that
+All words and word pairs are counted and belong to the model, a table that
 grows with the text.  Its most frequent entries, of which there can only be so many,
 are sent to every task, and the others are joined.
 
@@ -34,8 +32,6 @@ from viewtally.sources.tables import read_table
 
 #: A word or pair that makes up more than one in so many tokens is sent to every task.
 MOST_ENTRIES = 1_000_000
-#: Occurrences from which a pair of words belongs to the model.
-LEAST_PAIR = 2
 #: Bits that tell which entries exist, so that other pairs need no join.
 FILTER_BITS = 1 << 27
 #: Bits of one bitmap of Spark's bitmap functions, which number bits from 1.
@@ -98,22 +94,16 @@ def context_group(n: str) -> Column:
 
 
 def with_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Add how often the word occurs (``alone``), the context does, and all pairs of the context do (``followed``)."""
-    follow = pairs.groupBy("before").agg(F.sum("n").alias("followed"), F.sum("held_out").alias("followed_held_out"))
-    about = words.toDF("before", "context", "context_held_out").join(follow, "before")
-    return pairs.join(words.select("word", F.col("n").alias("alone")), "word").join(about, "before")
+    """Add how often the word occurs (``alone``), and the context (``context``, ``context_held_out``)."""
+    return pairs.join(words.select("word", F.col("n").alias("alone")), "word").join(words.toDF("before", "context", "context_held_out"), "before")
 
 
 def learn_weights(pairs: DataFrame, size: float) -> list[float]:
     """For each group of contexts, how far to trust what follows them, learned on the held-out counts."""
     rest = F.greatest(F.col("context") - F.col("context_held_out"), F.lit(1))
-    free = F.greatest(1 - (F.col("followed") - F.col("followed_held_out")) / rest, F.lit(1e-6))
-    # How much likelier the pairs make a held-out token than its own frequency does.
-    known = (F.col("n") - F.col("held_out")) / rest * size / (F.col("alone") + 1) + free
-    # Tokens that form no pair of the model; each pair of their context stands for a part of them.
-    others = (F.col("context_held_out") - F.col("followed_held_out")) * F.col("n") / F.col("followed")
-    ratios = pairs.select("context", known.alias("ratio"), F.col("held_out").cast("double").alias("seen"))
-    ratios = ratios.union(pairs.select("context", free, others)).filter("seen > 0")
+    # How much likelier the pairs make a held-out token than its own frequency does; never nought, for its logarithm.
+    ratio = F.greatest((F.col("n") - F.col("held_out")) / rest * size / (F.col("alone") + 1), F.lit(1e-6))
+    ratios = pairs.select("context", ratio.alias("ratio"), F.col("held_out").cast("double").alias("seen")).filter("seen > 0")
     step = F.round(F.log2("ratio") * STEPS).cast("int")
     found = ratios.groupBy(context_group("context").alias("group"), step.alias("step")).agg(F.sum("seen").alias("seen")).toPandas()
     group, seen, ratio = found["group"].to_numpy(int), found["seen"].to_numpy(float), 2.0 ** (found["step"].to_numpy(float) / STEPS)
@@ -141,19 +131,17 @@ def train(docs: DataFrame, key: str = "doc_id") -> Model:
     words = stored(ngram_counts(docs, ("word",)), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     size = float(total + distinct + 1)
-    pairs = stored(ngram_counts(docs, ("before", "word")).filter(F.col("n") >= LEAST_PAIR), "pairs")
+    pairs = stored(ngram_counts(docs, ("before", "word")), "pairs")
     pairs = stored(with_counts(pairs, words), "contexts")
 
     weight = F.array(*map(F.lit, learn_weights(pairs, size)))[context_group("context")]
-    left = 1 - weight * F.col("followed") / F.col("context")
     chance = weight * F.col("n") / F.col("context")
     # Every token is the context of one other, so what it leaves to the words alone is added with the token.
-    of_contexts = pairs.groupBy(F.col("before").alias("word")).agg(F.first(F.log10(left)).alias("gain"))
-    of_words = words.join(of_contexts, "word", "left").select(
-        F.col("word").alias("entry"), "n", F.lit(1.0).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.coalesce("gain", F.lit(0.0)).alias("gain"))
+    of_words = words.withColumn("context", F.col("n")).select(
+        F.col("word").alias("entry"), "n", F.lit(1.0).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.log10(1 - weight).alias("gain"))
     of_pairs = pairs.select(
         pair_entry("before", "word").alias("entry"), "n", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"),
-        F.log10(1 + chance * size / (F.col("alone") + 1) / left).alias("gain"))
+        F.log10(1 + chance * size / (F.col("alone") + 1) / (1 - weight)).alias("gain"))
     entries = stored(of_words.union(of_pairs), "entries")
     frequent = entries.filter(F.col("n") > total / MOST_ENTRIES).drop("n").toPandas()
     return Model(total, distinct, entries.filter(F.col("n") <= total / MOST_ENTRIES).drop("n"), frequent)
