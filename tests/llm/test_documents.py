@@ -93,6 +93,24 @@ def test_lines_that_recur_between_different_neighbours_are_removed(spark):
     assert all(kept[100 + i].startswith("same first line") for i in range(30))
 
 
+def own_words(name, size=60):
+    return " ".join(f"w{name}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(size))
+
+
+def letters(i):
+    return "".join(chr(97 + i // 26**k % 26) for k in range(3))
+
+
+def test_all_lines_of_a_menu_go_also_among_many_copies(spark):
+    menu = "\n".join(f"menu entry {name} with some more words on {name}" for name in ("home", "news", "sport", "weather", "contact"))
+    pages = [(i, f"{menu}\n{own_words(letters(i))}") for i in range(30)]
+    copies = [(100 + i, f"{menu}\nonly in copies\n{own_words('copy')}") for i in range(100)]
+    mostly_menu = [(900, f"{menu}\n" + own_words("few", 20))]
+    table = spark.createDataFrame([(i, t, "a") for i, t in pages + copies + mostly_menu], "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in quality.keep_good(table).collect()}
+    assert kept == {i: t.removeprefix(f"{menu}\n") for i, t in pages + copies}
+
+
 def test_token_ids_equal_merging_by_rank(docs):
     vocabulary = bpe.read_vocabulary()
     exact = tiktoken.Encoding("own", pat_str=bpe.PIECES, mergeable_ranks=bpe.parse_ranks(vocabulary), special_tokens={})

@@ -1,11 +1,10 @@
 """Quality rules: figures of each text, and lines that recur across a host's documents.
 
 Lines are compared by their words, letters in lower case and all digits alike.
-For every host the documents that hold a line are counted; a line above the
-limit is page furniture and is removed, and a document that loses most of its
-words with such lines is rejected.  In a group of copies each line recurs too, but
-always between the same neighbours; so a line counts as furniture only if
-its neighbours differ in at least half of its documents.
+For every host the documents that hold a line are counted, documents with the same
+lines as one, since in a group of copies each line recurs too.  A line in many
+documents is page furniture and is removed, and a document that loses most of its
+words with such lines is rejected.
 
 A null text has no words, and a text with fewer than 50 words fails.  A null
 source is a host of its own.  Repeated rows are judged alike; extra columns do
@@ -48,12 +47,12 @@ def seen_before(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def line_figures(docs: DataFrame, host: str) -> DataFrame:
-    """Per row its figures and its distinct lines: key, words, and a hash of the neighbours."""
+    """Per row its figures and its distinct lines: key and words.  ``lines`` is a hash of all keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             figures: list[list[np.ndarray]] = [[] for _ in FIGURES]
-            keys, sizes, around, bounds = [], [], [], [np.zeros(1, np.int64)]
+            keys, sizes, all_lines, bounds = [], [], [], [np.zeros(1, np.int64)]
             for _, words in word_slices(batch.column("text")):
                 exact, owner = words.hashes(), words.owner()
                 characters = ((words.data & 0xC0) != 0x80) & ~words.separators
@@ -72,12 +71,10 @@ def line_figures(docs: DataFrame, host: str) -> DataFrame:
                     known.append(more)
 
                 key = range_hashes(words.hashes("loose"), lines.first, lines.last)
-                before, after = np.zeros_like(key), np.zeros_like(key)
-                same = lines.owner[1:] == lines.owner[:-1]
-                before[1:], after[:-1] = np.where(same, key[:-1], 0), np.where(same, key[1:], 0)
                 repeat, _ = seen_before(lines.owner, key)
                 keys.append(key[~repeat])
-                around.append(mix(before + np.uint64(3) * mix(after))[~repeat])
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(repeat, np.uint64(0), mix(key)), dtype=np.uint64)])
+                all_lines.append(np.diff(sums[line_bounds]))
                 total = np.zeros(0, np.int64)
                 if len(key):  # a line that a text repeats counts once, with all its words
                     _, inverse = np.unique(mix(key + lines.owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_inverse=True)
@@ -85,22 +82,21 @@ def line_figures(docs: DataFrame, host: str) -> DataFrame:
                 sizes.append(total)
                 bounds.append(np.cumsum(per_text(line_bounds, ~repeat)) + bounds[-1][-1])
             offsets = pa.array(np.concatenate(bounds), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, np.concatenate(x or [np.zeros(0, np.int64)]).astype(np.int64)) for x in (keys, sizes, around)]
-            columns = [pa.array(np.concatenate(x or [np.zeros(0)]), pa.int64()) for x in figures]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("host"), *columns, *lists], ["doc_id", "host", *FIGURES, "keys", "sizes", "around"])
+            lists = [pa.ListArray.from_arrays(offsets, np.concatenate(x or [np.zeros(0, np.int64)]).astype(np.int64)) for x in (keys, sizes)]
+            columns = [pa.array(np.concatenate(x or [np.zeros(0)]).astype(np.int64)) for x in (*figures, all_lines)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("host"), *columns, *lists], ["doc_id", "host", *FIGURES, "lines", "keys", "sizes"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"), "text")
     kinds = ", ".join(f"{x} long" for x in FIGURES)
-    return rows.mapInArrow(run, f"doc_id long, host string, {kinds}, keys array<long>, sizes array<long>, around array<long>")
+    return rows.mapInArrow(run, f"doc_id long, host string, {kinds}, lines long, keys array<long>, sizes array<long>")
 
 
 def judge(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, host: str = "source") -> DataFrame:
     """Per row its figures, ``base_failed``, ``kept``, and ``removed``: keys of its recurring lines."""
     found = materialize(line_figures(docs, host).withColumn("row", F.monotonically_increasing_id()))
-    lines = found.select("row", "host", F.explode(F.arrays_zip("keys", "sizes", "around")).alias("line")).select("row", "host", "line.*")
-    places = lines.groupBy("host", "keys", "around").agg(F.count(F.lit(1)).alias("n"))
-    recurring = places.groupBy("host", "keys").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("places"))
-    recurring = materialize(recurring.filter((F.col("documents") > most_documents) & (2 * F.col("places") >= F.col("documents"))).select(F.col("host").alias("of"), "keys"))
+    lines = found.select("row", "host", "lines", F.explode(F.arrays_zip("keys", "sizes")).alias("line")).select("row", "host", "lines", "line.*")
+    recurring = lines.select("host", "keys", "lines").distinct().groupBy("host", "keys").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") > most_documents)
+    recurring = materialize(recurring.select(F.col("host").alias("of"), "keys"))
     hit = lines.join(sized_broadcast(recurring), (lines["keys"] == recurring["keys"]) & F.col("host").eqNullSafe(F.col("of")))
     lost = hit.groupBy("row").agg(F.sum("sizes").alias("lost"), F.collect_list(lines["keys"]).alias("removed"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
