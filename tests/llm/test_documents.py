@@ -111,6 +111,13 @@ def test_all_lines_of_a_menu_go_also_among_many_copies(spark):
     assert kept == {i: t.removeprefix(f"{menu}\n") for i, t in pages + copies}
 
 
+def test_clean_documents_keep_their_verdict_when_the_host_grows(spark):
+    rows = [(i, own_words(letters(i)) + ("\nYes." if i % 40 == 0 else "")) for i in range(1200)]
+    for size in (100, 1200):
+        table = spark.createDataFrame([(i, t, "a") for i, t in rows[:size]], "doc_id long, text string, source string")
+        assert {r.doc_id: r.text for r in quality.keep_good(table).collect()} == dict(rows[:size])
+
+
 def test_token_ids_equal_merging_by_rank(docs):
     vocabulary = bpe.read_vocabulary()
     exact = tiktoken.Encoding("own", pat_str=bpe.PIECES, mergeable_ranks=bpe.parse_ranks(vocabulary), special_tokens={})

@@ -28,8 +28,10 @@ from viewtally.sources.tables import read_table
 LEAST_WORDS = 50
 #: Largest share of words in repeated three-word windows, in percent.
 MOST_REPEATED = 50
-#: Documents of a host that may share a line.
+#: Documents of a host that may share a line, whatever their share.
 MOST_DOCUMENTS = 20
+#: Share of a host's documents that may share a line, in percent: ordinary short lines recur in any large host.
+MOST_SHARED = 5
 #: Smallest share of words that must be left without recurring lines, in percent.
 LEAST_LEFT = 50
 
@@ -96,7 +98,9 @@ def judge(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, host: str = "so
     found = materialize(line_figures(docs, host).withColumn("row", F.monotonically_increasing_id()))
     lines = found.select("row", "host", "lines", F.explode(F.arrays_zip("keys", "sizes")).alias("line")).select("row", "host", "lines", "line.*")
     recurring = lines.select("host", "keys", "lines").distinct().groupBy("host", "keys").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") > most_documents)
-    recurring = materialize(recurring.select(F.col("host").alias("of"), "keys"))
+    hosts = found.select(F.col("host").alias("of"), "lines").distinct().groupBy("of").agg(F.count(F.lit(1)).alias("all"))
+    recurring = recurring.join(hosts, F.col("host").eqNullSafe(F.col("of"))).filter(100 * F.col("documents") > MOST_SHARED * F.col("all"))
+    recurring = materialize(recurring.select("of", "keys"))
     hit = lines.join(sized_broadcast(recurring), (lines["keys"] == recurring["keys"]) & F.col("host").eqNullSafe(F.col("of")))
     lost = hit.groupBy("row").agg(F.sum("sizes").alias("lost"), F.collect_list(lines["keys"]).alias("removed"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
