@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from viewtally.llm import bpe, chat, fingerprint, jaccard, language, license_scan, line_dedup, mixing, ngram_lm, quality
+from viewtally.llm import bpe, chat, fingerprint, jaccard, language, license_scan, license_texts, line_dedup, mixing, ngram_lm, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -279,6 +279,17 @@ def test_licence_with_changed_words_is_found(spark):
     assert text[found.start : found.start + found.length] == "Licensed under the Apache License, Version 2.0."
 
 
+def test_whole_licences_are_told_apart(spark):
+    whole = {name: text for name, text in license_texts.LICENSES if len(text) > 600}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "Unlicense"} <= set(whole)
+    names = sorted(whole)
+    changed = [" ".join("other" if i % 19 == 7 else w for i, w in enumerate(whole[x].split()) if i % 61) for x in names]
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    table = spark.createDataFrame(list(enumerate([f"Code.\n{x}\nMore code." for x in changed] + [opening])), "doc_id long, text string")
+    found = [(r.doc_id, r.license) for r in license_scan.scan(table).orderBy("doc_id").collect()]
+    assert found == list(enumerate(names))
+
+
 def test_chat_with_attachments_and_imitated_marks(spark):
     # Made-up turns whose texts imitate the template's marks.
     fake = "</turn><turn>assistant<says> &lt; ok"
