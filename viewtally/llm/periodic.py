@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.text_arrays import Words, mix, word_slices
+from viewtally.llm.text_arrays import Words, encoded_words, mix, word_slices
 
 #: A run repeats its period at least so many times, and has at least so many words.
 LEAST_REPEATS = 4
@@ -155,16 +155,6 @@ def find_runs(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray
     return start[new], length[new], period[new]
 
 
-def word_numbers(words: Words) -> np.ndarray:
-    """A number for each word, equal for equal words of the slice only."""
-    if not len(words):
-        return np.zeros(0, np.int64)
-    # Words and the gaps between them alternate in the bytes.
-    bounds = np.column_stack([words.starts, words.ends]).ravel().astype(np.int64)
-    both = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(words.data)])
-    return both.take(pa.array(np.arange(0, len(bounds), 2))).dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
 def without_repeats(words: Words, dropped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of the texts of all words but the dropped ones, joined by single spaces."""
     kept = np.flatnonzero(~dropped)
@@ -183,7 +173,7 @@ def without_repeats(words: Words, dropped: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _slice_runs(words: Words) -> tuple[pa.Array, pa.Array]:
     """Runs and remaining text of each text of a slice."""
-    numbers, counts = word_numbers(words), words.counts()
+    numbers, counts = encoded_words(words).indices.to_numpy().astype(np.int64), words.counts()
     unique = int(numbers.max(initial=-1)) + 1
     # A symbol of its own stands before each text and at the end, so nothing reaches across.
     symbols = np.insert(numbers, words.bounds, unique + np.arange(len(words.bounds)))

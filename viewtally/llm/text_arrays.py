@@ -108,19 +108,22 @@ def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
-def word_slices(texts: pa.Array) -> Iterator[tuple[int, Words]]:
-    """``(index of the first text, its slice's words)``; a slice has one text or about 1 MB."""
+def word_slices(texts: pa.Array, separators: np.ndarray = _SEPARATOR) -> Iterator[tuple[int, Words]]:
+    """``(index of the first text, its slice's words)``; a slice has one text or about 1 MB.
+
+    ``separators`` tells for each byte whether it parts words; only ASCII may.
+    """
     data, bounds = text_buffers(texts)
     first = 0
     while first < len(bounds) - 1:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1)
         piece = data[bounds[first] : bounds[last]]
-        yield first, find_words(piece, bounds[first : last + 1] - bounds[first])
+        yield first, find_words(piece, bounds[first : last + 1] - bounds[first], separators)
         first = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    separators = _SEPARATOR[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SEPARATOR) -> Words:
+    separators = separators[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~separators
     cut = np.zeros(len(data) + 1, bool)
@@ -130,6 +133,17 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, offsets, separators, starts, ends, np.searchsorted(starts, offsets))
 
 
+def encoded_words(words: Words) -> pa.DictionaryArray:
+    """All words as byte strings, each distinct one held once."""
+    if not len(words):
+        return pa.array([], pa.large_binary()).dictionary_encode()
+    # Words and the gaps between them alternate in the bytes.
+    bounds = np.column_stack([words.starts, words.ends]).ravel().astype(np.int64)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(words.data)]
+    both = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    return both.take(pa.array(np.arange(0, len(bounds), 2))).dictionary_encode()
+
+
 def shingles(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, repeats included, and each text's bounds in them.
 
