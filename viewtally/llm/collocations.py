@@ -36,6 +36,8 @@ LEAST = 10
 #: Entries that a task gathers before it counts them, and that a merged part holds on average.
 GATHERED = 1 << 22
 PART = 1 << 20
+#: Texts whose distinct words are looked up together.
+ROWS = 1024
 
 FIELDS = ["lang", "phrase", "size", "f"]
 SCHEMA = "lang string, phrase string, size int, f long"
@@ -153,8 +155,13 @@ class Slice:
         return np.flatnonzero(whole)
 
 
-def _slices(batch: pa.RecordBatch, numbered: pa.Array | None = None) -> Iterator[Slice]:
-    """The slices of a batch of languages and texts; words not in ``numbered`` get the number 0."""
+def _slices(rows: pa.RecordBatch, numbered: pa.Array | None = None) -> Iterator[Slice]:
+    """The slices of rows of languages and texts; words not in ``numbered`` get the number 0."""
+    for at in range(0, len(rows), ROWS):
+        yield from _some_slices(rows.slice(at, ROWS), numbered)
+
+
+def _some_slices(batch: pa.RecordBatch, numbered: pa.Array | None) -> Iterator[Slice]:
     names = batch.column(0).to_numpy(zero_copy_only=False)
     found: list[tuple[np.ndarray, pa.DictionaryArray, np.ndarray]] = []
     for first, words in word_slices(batch.column(1), _SEPARATOR):
