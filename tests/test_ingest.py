@@ -4,6 +4,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from viewtally.plans import jobs
 from viewtally.sinks import pageview_store
@@ -125,19 +126,27 @@ def test_corrupt_parquet_skipped_and_binary_time_read(spark, scratch):
     assert [(r.dt, r.guid, r.age) for r in rows] == [("2024-01-02 09:00:00", 1, 2)]
 
 
-def test_lines_are_the_same_at_every_file_size(spark, logs):
-    slices = [("MB", "2024-01-02"), ("PC", "2024-01-05")]
-    many = "".join(pc_line(k) + "\n" for k in range(300)) + "last line without an end"
-    write(os.path.join(logs, "pc", "2024-01-05", "c1", "log-1.tsv"), many.encode())
-    whole = sorted(map(tuple, read_log_lines(spark, logs, slices).collect()))
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        parts = read_log_lines(spark, logs, slices, large_file_bytes=10)
-        assert sorted(map(tuple, parts.collect())) == whole
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert len(whole) == 303
+@pytest.mark.parametrize("range_bytes", [1, 7, 100, 3000])
+def test_lines_are_the_same_for_ranges_of_every_size(spark, scratch, range_bytes):
+    root = os.path.join(scratch, "logs")
+    folder = os.path.join(root, "pc", "2024-01-05", "c1")
+    texts = ["\ufeffa\r\n\n\nbc\n" + "x" * 250 + "\ny", "\n", "", "\ufeff", "é\n" * 90, "no end"]
+    for i, text in enumerate(texts):
+        write(os.path.join(folder, f"log {i}%.tsv"), text.encode())
+        write(os.path.join(folder, f"log {i}%.tsv.gz"), gzip.compress(text.encode()))
+    found = read_log_lines(spark, root, [("PC", "2024-01-05")], range_bytes).collect()
+    for i, text in enumerate(texts):
+        lines = text.removesuffix("\n").split("\n") if text else []
+        for end in ("", ".gz"):
+            mine = sorted((r.line_no, r.value) for r in found if r.file_path == f"pc/2024-01-05/c1/log {i}%.tsv{end}")
+            assert mine == list(enumerate(lines, 1))
+
+
+def test_no_task_reads_a_large_file_alone(spark, scratch):
+    root = os.path.join(scratch, "logs")
+    write(os.path.join(root, "pc", "2024-01-05", "c1", "log-1.tsv"), b"line\n" * 2000)
+    lines = read_log_lines(spark, root, [("PC", "2024-01-05")], 500)
+    assert lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
 
 
 def test_compressed_logs_are_read(spark, logs):

@@ -44,8 +44,8 @@ from viewtally.sources import fs
 from viewtally.sources.feed import normalize_feed
 from viewtally.sources.logs import (
     MissingSliceError,
-    day_folder,
     default_day,
+    file_counts,
     read_log_lines,
     select_devices,
 )
@@ -59,24 +59,6 @@ FEED_FOLDERS = {"PC": "pc", "MB": "mob"}
 # ---------------------------------------------------------------- ingest
 
 
-def log_files(spark: SparkSession, log_root: str, device: str, day: str) -> tuple[int, int]:
-    """(files, bytes) under one day folder, at any depth; hidden files skipped."""
-    folder = day_folder(log_root, device, day)
-    if not fs.is_dir(spark, folder):
-        return 0, 0
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    it = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(jpath, True)
-    files = size = 0
-    while it.hasNext():
-        st = it.next()
-        name = str(st.getPath().getName())
-        if name.startswith(("_", ".")):
-            continue
-        files += 1
-        size += int(st.getLen())
-    return files, size
-
-
 @dataclass
 class IngestResult:
     slices: list[tuple[str, str]]
@@ -109,8 +91,8 @@ def ingest(
     losing or doubling rows; progress is recorded after each job.
     """
     chosen = sorted(set(slices))
-    counts = {s: log_files(spark, log_root, *s) for s in chosen}
-    missing = [s for s, (n, size) in counts.items() if n == 0 or size == 0]
+    counts = file_counts(spark, log_root, chosen)
+    missing = [s for s in chosen if s not in counts]
     if missing:
         raise MissingSliceError(f"no log lines for slices {missing}")
     run_id = ingest_run_id(log_root, chosen)
@@ -121,11 +103,11 @@ def ingest(
         batch = todo[i : i + step]
         lines = read_log_lines(spark, log_root, batch)
         parsed = to_page_views(parse_lines(lines, keep=["log_date"]))
-        write_slices(parsed, store, {s: file_budget(counts[s][0], ratio) for s in batch})
+        write_slices(parsed, store, {s: file_budget(counts[s], ratio) for s in batch})
         if quarantine_store:
             write_quarantine(lines, quarantine_store, batch)
         mark_complete(spark, store, batch, run_id)
-    return IngestResult(chosen, sorted(done), {s: counts[s][0] for s in chosen})
+    return IngestResult(chosen, sorted(done), counts)
 
 
 def write_quarantine(lines: DataFrame, quarantine_store: str, slices: Iterable[tuple[str, str]]) -> None:
@@ -305,9 +287,6 @@ def daily_run(
     day = day or default_day(today)
     devices = select_devices(device)
     needed_logs = _slices([day], devices)
-    for d, dd in needed_logs:
-        if log_files(spark, log_root, d, dd)[0] == 0:
-            raise MissingSliceError(f"log folder missing or empty: {day_folder(log_root, d, dd)}")
     for d, dd in needed_logs:
         if not fs.is_dir(spark, feed_slice_folder(feed_root, d, dd)):
             raise MissingSliceError(f"demographic feed folder missing: {feed_slice_folder(feed_root, d, dd)}")
