@@ -2,14 +2,16 @@
 
 import gzip
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
+from viewtally.operators.parse import QUARANTINE
 from viewtally.plans import jobs
 from viewtally.sinks import pageview_store
 from viewtally.sources.logs import MissingSliceError, default_day, read_log_lines, select_devices
-from viewtally.sources.tables import read_page_view_store
+from viewtally.sources.tables import read_page_view_store, read_slices
 
 T = "\t"
 
@@ -88,7 +90,7 @@ def test_file_budget_and_compaction(spark, scratch):
         spark.createDataFrame(rows, read_page_view_store(spark, store).schema), store, {("PC", "2024-01-05"): 120}
     )
     before = pageview_store.slice_file_count(spark, store, "PC", "2024-01-05")
-    pageview_store.compact(spark, store, os.path.join(scratch, "work"))
+    pageview_store.compact(spark, store)
     after = pageview_store.slice_file_count(spark, store, "PC", "2024-01-05")
     assert 1 <= after <= -(-before // 100)
     assert sorted(read_page_view_store(spark, store).collect()) == sorted(rows)
@@ -164,7 +166,7 @@ def test_slice_and_quarantine_follow_corrected_logs(spark, scratch):
 
     def ingested():
         jobs.ingest(spark, root, store, [("PC", "2024-01-06")], quarantine_store=bad)
-        return read_page_view_store(spark, store, [("PC", "2024-01-06")]).count(), spark.read.parquet(bad).count()
+        return read_page_view_store(spark, store, [("PC", "2024-01-06")]).count(), read_slices(spark, bad, QUARANTINE).count()
 
     write(file, (pc_line(1) + "\n").encode())
     assert ingested() == (1, 0)
@@ -173,3 +175,36 @@ def test_slice_and_quarantine_follow_corrected_logs(spark, scratch):
     assert ingested() == (0, 1)
     write(file, (pc_line(1) + "\n" + pc_line(2) + "\n").encode())
     assert ingested() == (2, 0)
+
+
+def test_readers_find_whole_slices_while_they_are_rewritten(spark, logs, scratch):
+    store = os.path.join(scratch, "store")
+    slices = [("PC", "2024-01-02"), ("PC", "2024-01-03")]
+    jobs.ingest(spark, logs, store, slices)
+    opened = read_page_view_store(spark, store, slices)
+    seen, stop = [], threading.Event()
+
+    def poll():
+        while not stop.is_set():
+            seen.append(read_page_view_store(spark, store, slices).count())
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    try:
+        for _ in range(4):
+            jobs.ingest(spark, logs, store, slices)
+            pageview_store.compact(spark, store)
+    finally:
+        stop.set()
+        reader.join()
+    assert len(seen) > 4 and set(seen) == {5}
+    assert opened.count() == 5
+    assert len(pageview_store.replaced_folders(spark, store)) == 2 * 8
+
+
+def test_a_stopped_write_changes_nothing(spark, logs, scratch):
+    store = os.path.join(scratch, "store")
+    jobs.ingest(spark, logs, store, [("PC", "2024-01-02")])
+    before = read_page_view_store(spark, store)
+    pageview_store.stage_slices(before.limit(1), store)
+    assert read_page_view_store(spark, store).count() == before.count() == 4

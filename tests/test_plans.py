@@ -21,7 +21,8 @@ def test_slice_filters_prune_partitions(spark, sf001, scratch):
                  {(d, day): 1 for d in ("PC", "MB") for day in ("2025-11-03", "2025-11-04")})
     rows = read_page_view_store(spark, store, [("PC", "2025-11-04"), ("MB", "2025-11-04")])
     p = plan(jobs.traffic_long(rows, ["PC"], True, ("log_date",)))
-    assert "PartitionFilters: [isnotnull(log_date" in p and "(log_date#" in p and "2025-11-04" in p
+    files = rows.inputFiles()
+    assert files and all("log_date=2025-11-04" in file for file in files)
     assert p.count("FileScan") == 1
     assert "domain" not in p.split("ReadSchema:")[1].split("\n")[0]
     assert not any(n in p for n in PYTHON_NODES)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewtally.functions import clean_guid_text, is_valid_number, number_or_zero, split_log_fields
 from viewtally.schema import LAYOUTS, PAGE_VIEW_FIELDS
@@ -101,6 +102,14 @@ def line_checks(lines: DataFrame) -> DataFrame:
     return staged.withColumn("_bad_number", F.col("_kept") & bad).drop("_fields")
 
 
+QUARANTINE = T.StructType(
+    [
+        T.StructField(name, T.IntegerType() if name == "line_no" else T.StringType())
+        for name in ("file_path", "line_no", "reason", "value", "device", "log_date")
+    ]
+)
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines ingest drops (``too_few_fields``) or keeps with a number fallback
     (``bad_number``), with the line exactly as stored."""

@@ -49,7 +49,7 @@ from viewtally.sources.logs import (
     read_log_lines,
     select_devices,
 )
-from viewtally.sources.tables import read_page_view_store, slice_path
+from viewtally.sources.tables import read_page_view_store, stored_slices
 
 log = logging.getLogger(__name__)
 
@@ -290,7 +290,7 @@ def daily_run(
     for d, dd in needed_logs:
         if not fs.is_dir(spark, feed_slice_folder(feed_root, d, dd)):
             raise MissingSliceError(f"demographic feed folder missing: {feed_slice_folder(feed_root, d, dd)}")
-    if "PC" in devices and "MB" not in devices and not fs.is_dir(spark, slice_path(store, "MB", day)):
+    if "PC" in devices and "MB" not in devices and ("MB", day) not in stored_slices(spark, store):
         raise MissingSliceError(f"location report needs the MB slice of {day}")
     ingest(spark, log_root, store, needed_logs, quarantine_store or f"{store.rstrip('/')}_quarantine")
     return [
@@ -340,8 +340,6 @@ def restate_late_days(
     event days with late rows in those folders (e.g. of the last few days);
     their figures still count the rows of every folder.
     """
-    from viewtally.sources.tables import stored_slices
-
     pv = read_page_view_store(spark, store)
     ev = event_day(F.col("time"))
     late = pv.filter(ev != F.col("log_date")).select(ev.alias("event_day"), "device", "log_date").distinct()

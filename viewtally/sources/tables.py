@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewtally.schema import PAGE_VIEW, PAGE_VIEW_COLUMNS
 from viewtally.sources import fs
@@ -25,53 +25,63 @@ def read_page_views(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "page_views").select(*PAGE_VIEW_COLUMNS)
 
 
-def slice_path(store: str, device: str, log_date: str) -> str:
-    return f"{store.rstrip('/')}/device={device}/log_date={log_date}"
+SLICES = "_slices"
+
+
+def current_slices(spark: SparkSession, store: str) -> dict[tuple[str, str], str | None]:
+    """The folder of every (device, log_date) slice of a store; None if the slice has no rows.
+
+    Each rewrite of slices leaves the old files in place and then creates one small marker,
+    which lists the current folder of every slice.  The marker with the highest number counts.
+    """
+    markers = [name for name in fs.list_names(spark, f"{store}/{SLICES}") if name.isdigit()]
+    listed = fs.read_text(spark, f"{store}/{SLICES}/{max(markers)}") if markers else None
+    found = {}
+    for line in (listed or "").splitlines():
+        device, day, version = line.split("\t")
+        found[device, day] = f"{store.rstrip('/')}/version={version}/device={device}/log_date={day}" if version else None
+    return found
 
 
 def stored_slices(spark: SparkSession, store: str) -> list[tuple[str, str]]:
     """The (device, log_date) slices present in a page-view store."""
-    out = []
-    for d in fs.list_names(spark, store):
-        if not d.startswith("device="):
-            continue
-        for day in fs.list_names(spark, f"{store}/{d}"):
-            if day.startswith("log_date="):
-                out.append((d.split("=", 1)[1], day.split("=", 1)[1]))
-    return out
+    return sorted(current_slices(spark, store))
 
 
-def read_page_view_store(
+def read_slices(
     spark: SparkSession,
     store: str,
+    schema: T.StructType,
     slices: Iterable[tuple[str, str]] | None = None,
     require: bool = True,
     skip_corrupt: bool = True,
 ) -> DataFrame:
-    """Read the partitioned page-view store, optionally only some slices.
+    """Rows of a sliced store, optionally only of some slices.
 
-    The slice filter is on partition columns, so Spark prunes every other
-    folder at planning time.  A filter on an absent slice would silently
-    return nothing, so with ``require`` a missing slice is an error.  Whoever
-    replaces what is read must not skip corrupt files.
+    Only the folders of these slices are listed and read.  With ``require`` a missing slice is
+    an error.  Whoever replaces what is read must not skip corrupt files.  The files
+    that were current when this was called stay readable while slices are rewritten.
     """
-    df = (
-        spark.read.schema(PAGE_VIEW)
-        .option("ignoreCorruptFiles", skip_corrupt)
-        .option("basePath", store)
-        .parquet(store)
-    )
-    if slices is None:
-        return df
-    wanted = sorted(set(slices))
-    if require:
+    current = current_slices(spark, store)
+    wanted = sorted(set(current if slices is None else slices))
+    missing = [s for s in wanted if s not in current]
+    if require and missing:
         from viewtally.sources.logs import MissingSliceError
 
-        missing = [s for s in wanted if not fs.is_dir(spark, slice_path(store, *s))]
-        if missing:
-            raise MissingSliceError(f"page-view slices missing: {missing}")
-    cond = F.lit(False)
-    for device in sorted({device for device, _ in wanted}):
-        days = [day for other, day in wanted if other == device]
-        cond = cond | ((F.col("device") == device) & F.col("log_date").isin(days))
-    return df.filter(cond)
+        raise MissingSliceError(f"slices missing in {store}: {missing}")
+    folders = [current[s] for s in wanted if current.get(s)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_corrupt).option("basePath", store)
+    return reader.parquet(*folders).select(*schema.names)
+
+
+def read_page_view_store(
+    spark: SparkSession,
+    store: str,
+    slices: Iterable[tuple[str, str]] | None = None,
+    require: bool = True,
+    skip_corrupt: bool = True,
+) -> DataFrame:
+    """Page views of a store, see ``read_slices``."""
+    return read_slices(spark, store, PAGE_VIEW, slices, require, skip_corrupt)
