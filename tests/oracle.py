@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("page_views", "raw_log_lines", "demographic_views", "prior_overview", "prior_reports")
+TABLES = ("page_views", "raw_log_lines", "demographic_views", "prior_overview", "prior_reports", "referrer_log_lines", "visitor_interests")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

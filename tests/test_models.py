@@ -20,6 +20,16 @@ def test_age_model_beats_majority_on_held_out_visitors(spark, sf001):
     assert preds.filter(~F.col("predicted_age").between(1, 6)).count() == 0
 
 
+def test_gender_model_beats_the_most_common_code(spark, sf001, scratch):
+    pv, feed = catalog.page_views(spark, sf001), catalog.demographic_feed(spark, sf001)
+    result = models.predict_unknown_gender(pv, feed, catalog.read_table(spark, sf001, "visitor_interests"))
+    assert result.holdout_size > 50
+    assert result.holdout_accuracy >= result.majority_share + 0.2
+    assert result.predictions.filter(~F.col("predicted_gender").isin(0, 1)).count() == 0
+    result.write_quality(f"{scratch}/quality")
+    assert spark.read.json(f"{scratch}/quality").first().holdout_accuracy == result.holdout_accuracy
+
+
 def test_forecast_covers_horizon_and_is_accurate(spark, sf001):
     rows = catalog.run_forecast_hourly_views(spark, sf001).collect()
     assert len(rows) == 2 * 168 and len({(r.device, r.hour) for r in rows}) == 336

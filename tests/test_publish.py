@@ -84,6 +84,7 @@ def test_golden_reports_and_straggler(spark, scratch):
     assert [(r.user, r.view) for r in store.read(BROWSER).filter(day1_pc).collect()] == [(1, 1)]
     # ... and restating late days repairs them from every folder.
     jobs.restate_late_days(spark, store_dir, store)
+    assert spark.read.json(f"{store.root}/_restated/*").count() > 0
     assert [(r.user, r.view) for r in store.read(BROWSER).filter(day1_pc).collect()] == [(5, 6)]
 
 

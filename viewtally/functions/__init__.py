@@ -1,6 +1,7 @@
 """Column expressions shared by the parse step and the reports."""
 
 from viewtally.functions.columns import (
+    address_host,
     clean_guid_text,
     date_prefix,
     epoch_seconds,
@@ -17,6 +18,7 @@ from viewtally.functions.columns import (
 )
 
 __all__ = [
+    "address_host",
     "clean_guid_text",
     "date_prefix",
     "epoch_seconds",

@@ -141,3 +141,13 @@ def normalize_category(category: Column) -> Column:
     White space includes carriage returns, tabs and Unicode spaces.
     """
     return F.lower(F.regexp_replace(category, r"(?U)\A\s+|\s+\z", ""))
+
+
+def address_host(address: Column) -> Column:
+    """The lower-cased host of an address with a scheme; NULL for any other text or an empty host.
+
+    The host ends at the first ``/``, ``?`` or ``#``.  A user name (all up to the last ``@``)
+    and a port are left out.
+    """
+    host = F.regexp_extract(address, r"\A[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#]*@)?([^/?#]*?)(?::[0-9]*)?(?=[/?#]|\z)", 1)
+    return F.nullif(F.lower(host), F.lit(""))

@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewtally.functions import clean_guid_text, is_valid_number, number_or_zero, split_log_fields
+from viewtally.functions import address_host, clean_guid_text, event_day, is_valid_number, number_or_zero, split_log_fields
 from viewtally.schema import LAYOUTS, PAGE_VIEW_FIELDS
 
 
+# The field of a line, on both devices, with the address of the page that led to the view.
+REFERRER = 10
+
+
 def _by_device(device: Column, pick) -> Column:
     expr = None
     for name, layout in LAYOUTS.items():
@@ -80,6 +84,24 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def line_guids(lines: DataFrame) -> DataFrame:
+    """``lines`` with the visitor id at its place in the line, whether or not the line
+    has enough fields for a page view; 0 if there is none."""
+    guid = number_or_zero(_guid_text(F.col("_fields"), F.col("device")), "bigint")
+    return with_fields(lines).withColumn("guid", guid).drop("_fields", "_kept")
+
+
+def traffic_by_referrer(lines: DataFrame) -> DataFrame:
+    """Views per event day and host of the page that led to them, both devices together.
+
+    Counts the lines that become page views.  A referrer without a host, as of typed-in
+    addresses, counts under NULL.
+    """
+    kept = with_fields(lines).filter("_kept")
+    day, referrer = event_day(F.get("_fields", F.lit(0))), F.get("_fields", F.lit(REFERRER))
+    return kept.groupBy(day.alias("time"), address_host(referrer).alias("referrer_domain")).agg(F.count(F.lit(1)).alias("view"))
+
+
 def to_page_views(parsed: DataFrame) -> DataFrame:
     """Parsed lines in the stored page-view shape."""
     return parsed.select(*[f.name for f in PAGE_VIEW_FIELDS.fields], "device", "log_date")
@@ -204,3 +226,15 @@ DUPLICATE_LOG_LINES_SQL = """
 SELECT device, value, count(*) AS copies, count(DISTINCT file_path) AS files
 FROM raw_log_lines GROUP BY device, value HAVING count(*) >= 2
 """
+
+TRAFFIC_BY_REFERRER_SQL = """
+SELECT split_part(f[1], ' ', 1) AS time,
+       CASE WHEN regexp_matches(f[11], '^[A-Za-z][A-Za-z0-9+.-]*://')
+            THEN nullif(lower(regexp_replace(regexp_replace(
+                 regexp_extract(substr(f[11], strpos(f[11], '://') + 3), '^[^/?#]*'), '^.*@', ''), ':[0-9]*$', '')), '')
+       END AS referrer_domain, count(*) AS "view"
+FROM (SELECT *, string_split(rtrim(regexp_replace(value, '\\r$', ''), chr(9)), chr(9)) AS f
+      FROM referrer_log_lines) t
+WHERE len(f) >= CASE WHEN device = 'PC' THEN 24 ELSE 23 END
+GROUP BY 1, 2
+"""

@@ -97,6 +97,26 @@ def visitor_profiles(pv: DataFrame) -> DataFrame:
     )
 
 
+def site_audience_overlap(pv: DataFrame) -> DataFrame:
+    """Per pair of sites, their distinct visitors, those they share, and the share of the smaller one's.
+
+    A site's desktop and mobile hosts (``m.``) are one.  Each visitor becomes one sorted set of sites, and
+    equal sets are counted before they are taken apart into pairs, so visitors never meet each other and a crawler costs as
+    much as anybody else.
+    """
+    site = F.regexp_replace(F.lower("domain"), r"\Am\.", "")
+    sites = pv.filter((F.col("guid") != 0) & F.col("domain").isNotNull()).groupBy("guid").agg(F.array_sort(F.collect_set(site)).alias("sites"))
+    sets = sites.groupBy("sites").agg(F.count(F.lit(1)).alias("n"))
+    users = sets.select(F.explode("sites").alias("site"), "n").groupBy("site").agg(F.sum("n").alias("users"))
+    first = sets.select("n", "sites", F.posexplode("sites").alias("at", "site_a"))
+    pairs = first.select("n", "site_a", F.explode(F.expr("slice(sites, at + 2, size(sites))")).alias("site_b"))
+    shared = pairs.groupBy("site_a", "site_b").agg(F.sum("n").alias("shared_users"))
+    shared = shared.join(users.select(F.col("site").alias("site_a"), F.col("users").alias("users_a")), "site_a")
+    shared = shared.join(users.select(F.col("site").alias("site_b"), F.col("users").alias("users_b")), "site_b")
+    share = F.col("shared_users") / F.least("users_a", "users_b")
+    return shared.select("site_a", "site_b", "users_a", "users_b", "shared_users", share.alias("share"))
+
+
 def crawler_guids(pv: DataFrame, threshold: float = 0.02) -> DataFrame:
     """Visitor ids holding at least ``threshold`` of all rows (guid 0 never).
 
@@ -281,3 +301,13 @@ s AS (SELECT guid, count(*) AS views, min(CASE WHEN ok THEN time END) AS first_s
 SELECT s.guid, views, first_seen, last_seen, active_days, devices, top_browser, top_category
 FROM s LEFT JOIN b USING (guid) LEFT JOIN k USING (guid)
 """
+
+SITE_AUDIENCE_OVERLAP_SQL = """
+WITH s AS (SELECT DISTINCT guid, regexp_replace(lower(domain), '^m\\.', '') AS site FROM page_views WHERE guid <> 0),
+     u AS (SELECT site, count(*) AS users FROM s GROUP BY site)
+SELECT a.site AS site_a, b.site AS site_b, ua.users AS users_a, ub.users AS users_b,
+       count(*) AS shared_users, count(*) / least(ua.users, ub.users) AS share
+FROM s a JOIN s b ON a.guid = b.guid AND a.site < b.site
+JOIN u ua ON ua.site = a.site JOIN u ub ON ub.site = b.site
+GROUP BY 1, 2, 3, 4
+"""

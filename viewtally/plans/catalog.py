@@ -244,11 +244,18 @@ def run_approx_views_per_user_quantiles(spark: SparkSession, root: str) -> DataF
 
 
 def run_predict_unknown_age(spark: SparkSession, root: str) -> DataFrame:
-    return models.predict_unknown_age(page_views(spark, root), demographic_feed(spark, root)).predictions
+    """Predictions; the held-out accuracy is stored as ``quality`` in a new work folder."""
+    found = models.predict_unknown_age(page_views(spark, root), demographic_feed(spark, root))
+    found.write_quality(f"{work_dir(spark, 'predict-age')}/quality")
+    return found.predictions
 
 
 def run_predict_unknown_gender(spark: SparkSession, root: str) -> DataFrame:
-    return models.predict_unknown_gender(page_views(spark, root), demographic_feed(spark, root)).predictions
+    """Predictions; the held-out accuracy is stored as ``quality`` in a new work folder."""
+    interests = read_table(spark, root, "visitor_interests")
+    found = models.predict_unknown_gender(page_views(spark, root), demographic_feed(spark, root), interests)
+    found.write_quality(f"{work_dir(spark, 'predict-gender')}/quality")
+    return found.predictions
 
 
 def run_visitor_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -261,3 +268,15 @@ def run_forecast_hourly_views(spark: SparkSession, root: str) -> DataFrame:
 
 def run_detect_hourly_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return models.detect_hourly_anomalies(page_views(spark, root))
+
+
+def run_traffic_by_referrer_domain(spark: SparkSession, root: str) -> DataFrame:
+    return parse.traffic_by_referrer(read_table(spark, root, "referrer_log_lines"))
+
+
+def run_site_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.site_audience_overlap(page_views(spark, root))
+
+
+def run_predict_returning_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return models.predict_returning_visitors(page_views(spark, root), "2025-11-09")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions import event_day
 from viewtally.operators import audience
+from viewtally.operators.audit import audit_views
 from viewtally.operators.parse import parse_lines, to_page_views
 from viewtally.schema import (
     AGE,
@@ -110,6 +111,13 @@ def ingest(
     return IngestResult(chosen, sorted(done), counts)
 
 
+def audit_ingest(spark: SparkSession, log_root: str, store: str, slices: Iterable[tuple[str, str]]) -> DataFrame:
+    """Per slice, page views that its raw logs lead to but the store lacks, and stored ones without a line."""
+    chosen = sorted(set(slices))
+    expected = to_page_views(parse_lines(read_log_lines(spark, log_root, chosen), keep=["log_date"]))
+    return audit_views(expected, read_page_view_store(spark, store, chosen, require=False, skip_corrupt=False))
+
+
 def write_quarantine(lines: DataFrame, quarantine_store: str, slices: Iterable[tuple[str, str]]) -> None:
     """Store the dropped and fallback lines beside the ingested slices, one
     folder per slice, replaced on re-ingest like the slice itself, also when
@@ -338,7 +346,8 @@ def restate_late_days(
     rows and upserts them.  Only the small set of (device, folder) slices
     reaches the driver, never the rows.  ``arrival_days`` repairs only the
     event days with late rows in those folders (e.g. of the last few days);
-    their figures still count the rows of every folder.
+    their figures still count the rows of every folder.  The restated days
+    are listed in a new folder below ``<published>/_restated``.
     """
     pv = read_page_view_store(spark, store)
     ev = event_day(F.col("time"))
@@ -346,6 +355,7 @@ def restate_late_days(
     late = materialize(late)
     chosen = late if arrival_days is None else late.filter(F.col("log_date").isin(sorted(set(arrival_days))))
     late_days = materialize(chosen.select("event_day").distinct())
+    late_days.write.json(f"{published.root}/_restated/{fs.work_dir(spark, 'restate').rsplit('/', 1)[-1]}")
     late = late.join(late_days, "event_day", "left_semi")
     known = stored_slices(spark, store)
     known_days = sorted({d for _, d in known})

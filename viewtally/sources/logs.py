@@ -59,15 +59,19 @@ COMPRESSED = r"\.(gz|bz2|zst|lz4)\z"
 LINES = "device string, log_date string, file_path string, line_no int, value binary"
 
 
-def open_range(path: str, start: int) -> pa.NativeFile:
-    """The bytes of a file from ``start`` on; a compressed one is unpacked from its beginning."""
+def locate(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system that a task opens ``path`` in, and its name there."""
     scheme, found, rest = path.partition("://")
     if found and scheme != "file":
         host, _, name = rest.partition("/")
         files, base = pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{host}/")
-        name = f"{base.rstrip('/')}/{name}"
-    else:
-        files, name = pafs.LocalFileSystem(), "/" + re.sub(r"\A(file:)?/*", "", path)
+        return files, f"{base.rstrip('/')}/{name}"
+    return pafs.LocalFileSystem(), "/" + re.sub(r"\A(file:)?/*", "", path)
+
+
+def open_range(path: str, start: int) -> pa.NativeFile:
+    """The bytes of a file from ``start`` on; a compressed one is unpacked from its beginning."""
+    files, name = locate(path)
     if re.search(COMPRESSED.replace(r"\z", r"\Z"), path):
         return files.open_input_stream(name)
     file = files.open_input_file(name)
@@ -162,6 +166,11 @@ def log_files(spark: SparkSession, log_root: str, slices: Iterable[tuple[str, st
     return with_slice(files.select("path", "length"), log_root).select("device", "log_date", "file_path", "path", "length")
 
 
+def stored_log_slices(spark: SparkSession, log_root: str) -> list[tuple[str, str]]:
+    """Every (device, day) that has a folder."""
+    return [(d, day) for d, name in DEVICE_FOLDERS.items() for day in fs.list_names(spark, f"{log_root.rstrip('/')}/{name}")]
+
+
 def file_counts(spark: SparkSession, log_root: str, slices: Iterable[tuple[str, str]]) -> dict[tuple[str, str], int]:
     """The number of files with content in each slice that has any."""
     counts = log_files(spark, log_root, slices).filter("length > 0").groupBy("device", "log_date").count()
