@@ -22,7 +22,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.sources.tables import read_table
@@ -32,6 +32,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 VOCABULARY = "byte_bpe_50k.tiktoken"
 REMEMBERED_PIECES = 100_000
 REMEMBERED_PAIRS = 300_000
+#: Texts whose tokens a task holds at a time.
+ROWS = 1000
 
 
 class BytePairEncoder:
@@ -170,17 +172,24 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
         return file.read()
 
 
-def encode(df: DataFrame, vocabulary: bytes, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Columns ``keep`` and ``token_ids``: little-endian unsigned 32-bit ids in one binary value."""
+def encode(df: DataFrame, vocabulary: bytes, text: str = "text", keep: tuple[str, ...] = ("doc_id",), check: bool = False) -> DataFrame:
+    """Columns ``keep`` and ``token_ids``: little-endian unsigned 32-bit ids in one binary value.
+
+    With ``check`` also ``decoded``: the bytes that the ids stand for, from the same tasks, so each loads the vocabulary once.
+    """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     rows = df.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    schema = rows.drop("_text").withColumn("token_ids", F.lit(b"")).schema
+    names = ["token_ids", "decoded"][: 1 + check]
+    schema = df.select(*keep, *(F.lit(b"").alias(name) for name in names)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, packed = regex.compile(PIECES), _packed(shared.value)
+        pieces, packed, token = regex.compile(PIECES), _packed(shared.value), _encoder(shared.value).tokens.__getitem__
         for batch in batches:
-            ids = [b"".join(map(packed.__getitem__, pieces.findall(x.as_py()))) for x in batch.column("_text")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.binary())], [*keep, "token_ids"])
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                ids = [b"".join(map(packed.__getitem__, pieces.findall(x.as_py()))) for x in part.column(len(keep))]
+                found = [ids, (b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in ids)][: len(names)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *(pa.array(x, pa.binary()) for x in found)], [*keep, *names])
 
     return rows.mapInArrow(run, schema)
 
@@ -201,14 +210,30 @@ def decode(df: DataFrame, vocabulary: bytes, keep: tuple[str, ...] = ("doc_id",
     return rows.mapInArrow(run, schema)
 
 
-def tokenized(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Per document its token count, and digests of its ids and of the text decoded from them."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
-        "doc_id",
+def _figures() -> list[Column]:
+    """The number of tokens, and digests of their ids and of the text decoded from them."""
+    return [
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
+
+
+def tokenized(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """Per document its token count, and digests of its ids and of the text decoded from them."""
+    return encode(docs, vocabulary, check=True).select("doc_id", *_figures())
+
+
+def token_blocks(rows: DataFrame, vocabulary: bytes, block: tuple[str, ...] = ("source", "shard", "slot"), order: str = "place") -> DataFrame:
+    """One row per block: its columns, ``doc_ids``, ``token_ids``, and their count and digests.
+
+    The texts of a block are encoded one by one and joined in order.  A block must be small enough for one row.
+    """
+    encoded = encode(rows, vocabulary, keep=("doc_id", order, *block), check=True)
+    parts = F.sort_array(F.collect_list(F.struct(order, "doc_id", "token_ids", "decoded"))).alias("parts")
+    joined = {name: F.expr(f"aggregate(parts, X'', (all, part) -> concat(all, part.{name}))") for name in ("token_ids", "decoded")}
+    blocks = encoded.groupBy(*block).agg(parts).withColumns(joined)
+    return blocks.select(*block, F.col("parts.doc_id").alias("doc_ids"), "token_ids", *_figures())
 
 
 def token_report(spark: SparkSession, folder: str) -> DataFrame:

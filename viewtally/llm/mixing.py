@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from viewtally.llm.names import unused_names
 from viewtally.llm.text_arrays import word_slices
 from viewtally.sinks.checkpoint import materialize
 from viewtally.sources.tables import read_table
@@ -173,26 +174,30 @@ def cut_words(text: str, spans: list[dict]) -> list[str]:
 
 
 def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
-    """The mix itself, in the columns of ``docs``: one row for each run of a document's words in a slot.
+    """The mix itself: one row for each run of a document's words in a slot.
 
-    Of rows with equal ids one is used.
+    Columns are those of ``docs``, then ``shard``, ``slot`` and ``place``.  The rows of a source, shard and
+    slot form one block of ``block_words`` words, in order of ``place``; a source's last block may be short.
+    Columns of ``docs`` with these names are replaced.  Of rows with equal ids one is used.
     """
-    docs = docs.dropDuplicates(["doc_id"])
+    docs = docs.drop("shard", "slot", "place").dropDuplicates(["doc_id"])
     _, spans = mixed_spans(docs, block_words, shards)
-    cuts = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_spans"))
-    rows = docs.join(cuts, F.col("doc_id") == F.col("_id")).drop("_id")
+    key, cuts, texts = unused_names([*docs.columns, "shard", "slot", "place"], "id", "cuts", "texts")
+    place = (F.col("start") + F.col("first")).alias("place")
+    spans = spans.groupBy(F.col("doc_id").alias(key)).agg(F.sort_array(F.collect_list(F.struct("first", "last", "shard", "slot", place))).alias(cuts))
+    rows = docs.join(spans, F.col("doc_id") == F.col(key)).drop(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [cut_words(x.as_py(), y.as_py()) for x, y in zip(batch.column("text"), batch.column("_spans"))]
-            rest = batch.drop_columns(["_spans", "text"])
-            yield rest.append_column("_texts", pa.array(texts, pa.list_(pa.string())))
+            found = [cut_words(x.as_py(), y.as_py()) for x, y in zip(batch.column("text"), batch.column(cuts))]
+            yield batch.drop_columns(["text"]).append_column(texts, pa.array(found, pa.list_(pa.string())))
 
-    schema = rows.drop("_spans", "text").withColumn("_texts", F.array(F.lit(""))).schema
-    out = rows.mapInArrow(run, schema).withColumn("text", F.explode("_texts"))
+    schema = rows.drop("text").withColumn(texts, F.array(F.lit(""))).schema
+    out = rows.mapInArrow(run, schema).withColumn(texts, F.explode(F.arrays_zip(texts, cuts)))
+    out = out.withColumns({"text": F.col(texts)[texts], **{name: F.col(texts)[cuts][name] for name in ("shard", "slot", "place")}})
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.select(*docs.columns, "shard", "slot", "place")
 
 
 def mixing_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm.links import sized_broadcast
+from viewtally.llm.names import unused_names
 from viewtally.llm.text_arrays import find_lines, mix, per_text, range_hashes, word_slices
 from viewtally.sinks.checkpoint import materialize
 from viewtally.sources.tables import read_table
@@ -124,17 +125,19 @@ def without_lines(text: str | None, removed: list[int]) -> str:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that are kept, without recurring lines, in the columns of ``docs``."""
-    judged = materialize(judge(docs).dropDuplicates(["doc_id"]).filter("not kept or removed is not null").select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept"), F.col("removed").alias("_removed")))
-    rows = docs.join(sized_broadcast(judged), docs["doc_id"] == judged["_id"], "left").filter("_kept is null or _kept")
+    key, kept, gone = unused_names(docs.columns, "id", "kept", "gone")
+    judged = judge(docs).dropDuplicates(["doc_id"]).filter("not kept or removed is not null")
+    judged = materialize(judged.select(F.col("doc_id").alias(key), F.col("kept").alias(kept), F.col("removed").alias(gone)))
+    rows = docs.join(sized_broadcast(judged), F.col("doc_id") == F.col(key), "left").filter(F.col(kept).isNull() | F.col(kept))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column("text"), batch.column("_removed").to_pylist()
-            changed = [x.as_py() if not gone else without_lines(x.as_py(), gone) for x, gone in zip(texts, removed)]
-            out = batch.drop_columns(["_removed"])
+            texts, removed = batch.column("text"), batch.column(gone).to_pylist()
+            changed = [x.as_py() if not lines else without_lines(x.as_py(), lines) for x, lines in zip(texts, removed)]
+            out = batch.drop_columns([gone])
             yield out.set_column(out.schema.get_field_index("text"), "text", pa.array(changed, texts.type))
 
-    changed = rows.drop("_id", "_kept").mapInArrow(run, docs.schema)
+    changed = rows.drop(key, kept).mapInArrow(run, docs.schema)
     return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
 
 
