@@ -35,6 +35,8 @@ MOST_DOCUMENTS = 20
 MOST_SHARED = 5
 #: Smallest share of words that must be left without recurring lines, in percent.
 LEAST_LEFT = 50
+#: Texts that a task rewrites at a time.
+ROWS = 1000
 
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -132,10 +134,12 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column("text"), batch.column(gone).to_pylist()
-            changed = [x.as_py() if not lines else without_lines(x.as_py(), lines) for x, lines in zip(texts, removed)]
-            out = batch.drop_columns([gone])
-            yield out.set_column(out.schema.get_field_index("text"), "text", pa.array(changed, texts.type))
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                texts, removed = part.column("text"), part.column(gone).to_pylist()
+                changed = [x.as_py() if not lines else without_lines(x.as_py(), lines) for x, lines in zip(texts, removed)]
+                out = part.drop_columns([gone])
+                yield out.set_column(out.schema.get_field_index("text"), "text", pa.array(changed, texts.type))
 
     changed = rows.drop(key, kept).mapInArrow(run, docs.schema)
     return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
