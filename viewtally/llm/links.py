@@ -70,8 +70,8 @@ def grouped(
     ``possible`` tells from the ``info`` of two members whether their key may
     link them; each link must pass it under at least one key.
     """
-    # Most keys belong to one member only: find the others by ids alone, before members are shuffled and stored.
-    often = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
+    # Most keys belong to one member only: find the others by counting, before members are shuffled and stored.
+    often = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("key")
     shared = materialize(members.join(often, "key"))
     pivots = shared.groupBy("key").agg(F.min(F.struct("info", "id")).alias("pivot"))
     shared = materialize(shared.join(pivots.select("key", F.col("pivot.id").alias("pivot"), F.col("pivot.info").alias("pivot_info")), "key"))
