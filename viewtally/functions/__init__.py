@@ -4,6 +4,7 @@ from viewtally.functions.columns import (
     address_host,
     clean_guid_text,
     date_prefix,
+    datetime_text,
     epoch_seconds,
     event_day,
     has_valid_date_prefix,
@@ -13,6 +14,7 @@ from viewtally.functions.columns import (
     is_valid_number,
     number_or_zero,
     normalize_category,
+    site_name,
     split_log_fields,
     week_start,
 )
@@ -21,6 +23,7 @@ __all__ = [
     "address_host",
     "clean_guid_text",
     "date_prefix",
+    "datetime_text",
     "epoch_seconds",
     "event_day",
     "has_valid_date_prefix",
@@ -30,6 +33,7 @@ __all__ = [
     "is_valid_number",
     "number_or_zero",
     "normalize_category",
+    "site_name",
     "split_log_fields",
     "week_start",
 ]

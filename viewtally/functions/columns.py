@@ -151,3 +151,14 @@ def address_host(address: Column) -> Column:
     """
     host = F.regexp_extract(address, r"\A[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#]*@)?([^/?#]*?)(?::[0-9]*)?(?=[/?#]|\z)", 1)
     return F.nullif(F.lower(host), F.lit(""))
+
+
+def site_name(host: Column) -> Column:
+    """A host in lower case without one leading ``m.``, so that desktop and mobile hosts of a site are one."""
+    return F.regexp_replace(F.lower(host), r"\Am\.", "")
+
+
+def datetime_text(seconds: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of what ``epoch_seconds`` gives, whatever the session's time zone."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (start + F.make_dt_interval(secs=seconds)).cast("string")

@@ -84,6 +84,13 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def parse_with_referrer(lines: DataFrame) -> DataFrame:
+    """Parsed lines with ``referrer_domain``, the host of the page that led to the view; NULL if there is none."""
+    fields, device = F.col("_fields"), F.col("device")
+    host = address_host(F.get(fields, F.lit(REFERRER)))
+    return with_fields(lines).filter("_kept").select("device", *_parsed_columns(fields, device), host.alias("referrer_domain"))
+
+
 def line_guids(lines: DataFrame) -> DataFrame:
     """``lines`` with the visitor id at its place in the line, whether or not the line
     has enough fields for a page view; 0 if there is none."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions import date_prefix, event_day, has_valid_date_prefix, hour_bucket, is_exact_datetime, normalize_category
+from viewtally.functions import date_prefix, event_day, has_valid_date_prefix, hour_bucket, is_exact_datetime, normalize_category, site_name
 from viewtally.operators.traffic import known_location
 
 
@@ -104,7 +104,7 @@ def site_audience_overlap(pv: DataFrame) -> DataFrame:
     equal sets are counted before they are taken apart into pairs, so visitors never meet each other and a crawler costs as
     much as anybody else.
     """
-    site = F.regexp_replace(F.lower("domain"), r"\Am\.", "")
+    site = site_name(F.col("domain"))
     sites = pv.filter((F.col("guid") != 0) & F.col("domain").isNotNull()).groupBy("guid").agg(F.array_sort(F.collect_set(site)).alias("sites"))
     sets = sites.groupBy("sites").agg(F.count(F.lit(1)).alias("n"))
     users = sets.select(F.explode("sites").alias("site"), "n").groupBy("site").agg(F.sum("n").alias("users"))

@@ -7,11 +7,31 @@ whole tables in ``root``; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from viewtally.operators import audience, calendar, models, parse, publication, ranking, sessions, sketches, traffic, visitors
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from viewtally.operators import (
+    acquisition,
+    articles,
+    audience,
+    calendar,
+    disclosure,
+    enrichment,
+    models,
+    parse,
+    publication,
+    ranking,
+    sessions,
+    sketches,
+    traffic,
+    visitors,
+)
+from viewtally.plans import privacy
+from viewtally.schema import PAGE_VIEW
+from viewtally.sinks.pageview_store import replace_slices
 from viewtally.sources.feed import feed_quality, read_demographic_feed
 from viewtally.sources.fs import work_dir
-from viewtally.sources.tables import read_page_views, read_table, table_path
+from viewtally.sources.tables import read_page_views, read_slices, read_table, table_path
 
 
 def page_views(spark: SparkSession, root: str) -> DataFrame:
@@ -280,3 +300,40 @@ def run_site_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def run_predict_returning_visitors(spark: SparkSession, root: str) -> DataFrame:
     return models.predict_returning_visitors(page_views(spark, root), "2025-11-09")
+
+
+def run_related_articles(spark: SparkSession, root: str) -> DataFrame:
+    return articles.related_articles(page_views(spark, root))
+
+
+def run_attribute_visits_to_sources(spark: SparkSession, root: str) -> DataFrame:
+    return acquisition.visits_by_source(read_table(spark, root, "referrer_log_lines"))
+
+
+def run_disclosure_safe_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return disclosure.disclosure_safe_traffic(page_views(spark, root))
+
+
+def run_enrich_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched views, stored as slices per device and arrival day in a new work folder and read from there."""
+    store = work_dir(spark, "enriched-views")
+    pv = page_views(spark, root)
+    slices = [tuple(r) for r in pv.select("device", "log_date").distinct().collect()]
+    rows = enrichment.with_audience(pv, demographic_feed(spark, root))
+    # Even files per slice, however many rows a slice has.
+    replace_slices(rows.hint("rebalance", F.col("device"), F.col("log_date")), store, slices)
+    return read_slices(spark, store, T.StructType([*PAGE_VIEW.fields, *(T.StructField(c, T.IntegerType()) for c in enrichment.KNOWN)]))
+
+
+def run_estimate_audience_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """The estimate; each panel visitor's weight is stored as ``weights`` in a new work folder."""
+    folder = work_dir(spark, "audience-weights")
+    enrichment.panel_weights(page_views(spark, root), demographic_feed(spark, root)).write.parquet(f"{folder}/weights")
+    return enrichment.audience_estimate(spark.read.parquet(f"{folder}/weights"))
+
+
+def run_export_visitor_records(spark: SparkSession, root: str) -> DataFrame:
+    """Everything held about the visitors of one day's survey."""
+    held = ["page_views", "raw_log_lines", "referrer_log_lines", "demographic_views", "visitor_interests"]
+    surveyed = read_table(spark, root, "demographic_views").filter("source = 'survey' AND log_date = '2025-11-16'")
+    return privacy.visitor_records(surveyed.select("guid"), {name: read_table(spark, root, name) for name in held})

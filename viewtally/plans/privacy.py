@@ -1,9 +1,12 @@
-"""Remove visitors from the stored page views and the raw logs."""
+"""Collect what is held about visitors, and remove them from the stored page views and the raw logs."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewtally.operators.parse import line_guids
 from viewtally.sinks.checkpoint import materialize
@@ -51,3 +54,27 @@ def erase_visitors(spark: SparkSession, guids: DataFrame, store: str, log_root:
     return view_counts.select(F.lit("page_views").alias("table_name"), "*").union(
         line_counts.select(F.lit("raw_log_lines").alias("table_name"), "*")
     )
+
+
+def field_text(field: T.StructField):
+    """``name=value`` of a column, text as it is and binary as UTF-8; NULL if the value is."""
+    column = F.col("`" + field.name.replace("`", "``") + "`")
+    nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+    return F.concat(F.lit(f"{field.name}="), F.to_json(column) if nested else column.cast("string"))
+
+
+def visitor_records(guids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """All rows of ``tables`` about the visitors in column ``guid``, with their values as text, repeats kept.
+
+    Tables without a ``guid`` column hold raw lines, whose visitor is read at its place in the line, on short lines
+    too.  NULL and 0, which stands for all unreadable ids, are not looked up.
+    """
+    listed = guids.filter(F.col("guid") != 0).select("guid").distinct()
+    found = []
+    for name, rows in tables.items():
+        fields = F.array_sort(F.array_compact(F.array(*[field_text(f) for f in rows.schema.fields]))).alias("fields")
+        device = (F.col("device") if "device" in rows.columns else F.lit(None).cast("string")).alias("device")
+        owned = rows if "guid" in rows.columns else line_guids(rows)
+        owned = owned.join(listed, "guid", "left_semi")
+        found.append(owned.select(F.col("guid").cast("long").alias("guid"), F.lit(name).alias("table_name"), device, "log_date", fields))
+    return reduce(DataFrame.union, found)

@@ -69,9 +69,8 @@ class KeyedTable:
         rows = rows.select(*self.columns)
         return self.replace_all(self._without(rows, self.keys).unionByName(rows))
 
-    def replace_groups(self, rows: DataFrame, group_keys: list[str]) -> str:
-        """Replace every stored row of each group present in ``rows`` (by
-        ``group_keys``) with that group's rows in ``rows``."""
+    def replace_groups(self, rows: DataFrame, group_keys: list[str], groups: DataFrame) -> str:
+        """Replace every stored row of each group in ``groups`` (by ``group_keys``) with that
+        group's rows in ``rows``, which may be none."""
         rows = rows.select(*self.columns)
-        groups = rows.select(*group_keys).distinct()
         return self.replace_all(self._without(groups, group_keys).unionByName(rows))
