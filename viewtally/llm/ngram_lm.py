@@ -93,9 +93,33 @@ def context_group(n: str) -> Column:
     return F.floor(F.log2(F.greatest(n, F.lit(1)))).cast("int")
 
 
+def least_frequent(words: DataFrame) -> int:
+    """How often a word must occur to be among those sent to every task, at most ``MOST_ENTRIES``."""
+    steps = words.groupBy(F.floor(F.log2("n") * STEPS).alias("step")).agg(F.min("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
+    room, least = MOST_ENTRIES, max((r.n for r in steps), default=0) + 1
+    for r in sorted(steps, key=lambda r: -r.n):
+        room -= r.words
+        if room < 0:
+            break
+        least = r.n
+    return least
+
+
+def with_figures(pairs: DataFrame, words: DataFrame, least: int) -> DataFrame:
+    """Add what ``words`` has on the word that its first column names; the second is its count.
+
+    Words that occur ``least`` times or more are sent to the pairs, so only pairs of rarer words are shuffled.
+    """
+    key, count = words.columns[:2]
+    met = pairs.join(F.broadcast(words.filter(F.col(count) >= least)), key, "left")
+    others = met.filter(F.col(count).isNull()).select(*pairs.columns).join(words.filter(F.col(count) < least), key)
+    return met.filter(F.col(count).isNotNull()).unionByName(others)
+
+
 def with_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """Add how often the word occurs (``alone``), and the context (``context``, ``context_held_out``)."""
-    return pairs.join(words.select("word", F.col("n").alias("alone")), "word").join(words.toDF("before", "context", "context_held_out"), "before")
+    least = least_frequent(words)
+    return with_figures(with_figures(pairs, words.select("word", F.col("n").alias("alone")), least), words.toDF("before", "context", "context_held_out"), least)
 
 
 def learn_weights(pairs: DataFrame, size: float) -> list[float]:
@@ -131,8 +155,8 @@ def train(docs: DataFrame, key: str = "doc_id") -> Model:
     words = stored(ngram_counts(docs, ("word",)), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     size = float(total + distinct + 1)
-    pairs = stored(ngram_counts(docs, ("before", "word")), "pairs")
-    pairs = stored(with_counts(pairs, words), "contexts")
+    pairs = with_counts(stored(ngram_counts(docs, ("before", "word")), "pairs"), words)
+    pairs = stored(pairs.select(pair_entry("before", "word").alias("entry"), "n", "held_out", "alone", "context", "context_held_out"), "contexts")
 
     weight = F.array(*map(F.lit, learn_weights(pairs, size)))[context_group("context")]
     chance = weight * F.col("n") / F.col("context")
@@ -140,9 +164,9 @@ def train(docs: DataFrame, key: str = "doc_id") -> Model:
     of_words = words.withColumn("context", F.col("n")).select(
         F.col("word").alias("entry"), "n", F.lit(1.0).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.log10(1 - weight).alias("gain"))
     of_pairs = pairs.select(
-        pair_entry("before", "word").alias("entry"), "n", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"),
+        "entry", "n", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"),
         F.log10(1 + chance * size / (F.col("alone") + 1) / (1 - weight)).alias("gain"))
-    entries = stored(of_words.union(of_pairs), "entries")
+    entries = of_words.union(of_pairs)
     frequent = entries.filter(F.col("n") > total / MOST_ENTRIES).drop("n").toPandas()
     return Model(total, distinct, entries.filter(F.col("n") <= total / MOST_ENTRIES).drop("n"), frequent)
 
