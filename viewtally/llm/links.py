@@ -21,6 +21,8 @@ from viewtally.sinks.checkpoint import materialize
 SMALL_ROWS = 1_000_000
 #: Further members of a key with which the rest is compared before all remaining pairs are.
 MORE_PIVOTS = 3
+#: Bits of a key by which its members are counted: many more values than any corpus has keys.
+COUNTED_BITS = 48
 
 
 def sized_broadcast(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
@@ -71,8 +73,10 @@ def grouped(
     link them; each link must pass it under at least one key.
     """
     # Most keys belong to one member only: find the others by counting, before members are shuffled and stored.
-    often = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("key")
-    shared = materialize(members.join(often, "key"))
+    # Part of a key is enough for that.  Keys that share it only let a few more through.
+    brief = F.col("key").bitwiseAND(F.lit((1 << COUNTED_BITS) - 1))
+    often = members.groupBy(brief.alias("brief")).agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("brief")
+    shared = materialize(members.join(often, brief == F.col("brief")).drop("brief"))
     pivots = shared.groupBy("key").agg(F.min(F.struct("info", "id")).alias("pivot"))
     shared = materialize(shared.join(pivots.select("key", F.col("pivot.id").alias("pivot"), F.col("pivot.info").alias("pivot_info")), "key"))
 
