@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from viewtally.llm import bpe, chat, fingerprint, jaccard, language, license_scan, license_texts, line_dedup, mixing, ngram_lm, quality
+from viewtally.llm import bpe, chat, fingerprint, jaccard, language, license_scan, license_texts, line_dedup, mixing, ngram_lm, quality, text_arrays
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -66,6 +66,19 @@ def test_similar_documents_are_grouped_as_by_comparing_all(docs, size, percent):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_words_are_found_in_small_slices():
+    texts = pa.array([f"Word{i} and more\nof text {i}" * (i % 90) for i in range(2000)] + ["long " * 200_000, None, ""])
+    found, row = [], 0
+    for first, words in text_arrays.word_slices(texts):
+        assert first == row and (words.texts == 1 or len(words.data) <= 1 << 18)
+        row += words.texts
+        found += np.split(words.hashes(), words.bounds[1:-1])
+    assert row == len(texts)
+    for i in (0, 1, 89, 1234, 1999, 2000, 2001, 2002):
+        (_, words), = text_arrays.word_slices(texts.slice(i, 1))
+        assert found[i].tolist() == words.hashes().tolist()
+
+
 def test_quality_figures(docs):
     def expected(text):
         words = WORD.findall(text or "")

@@ -132,16 +132,16 @@ def keep_good(docs: DataFrame) -> DataFrame:
     judged = materialize(judged.select(F.col("doc_id").alias(key), F.col("kept").alias(kept), F.col("removed").alias(gone)))
     rows = docs.join(sized_broadcast(judged), F.col("doc_id") == F.col(key), "left").filter(F.col(kept).isNull() | F.col(kept))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                part = batch.slice(at, ROWS)
-                texts, removed = part.column("text"), part.column(gone).to_pylist()
-                changed = [x.as_py() if not lines else without_lines(x.as_py(), lines) for x, lines in zip(texts, removed)]
-                out = part.drop_columns([gone])
-                yield out.set_column(out.schema.get_field_index("text"), "text", pa.array(changed, texts.type))
-
-    changed = rows.drop(key, kept).mapInArrow(run, docs.schema)
+    def left(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        parts = []
+        for at in range(0, len(texts), ROWS):
+            pairs = zip(texts.slice(at, ROWS), removed.slice(at, ROWS).to_pylist())
+            parts.append(pa.array([without_lines(x.as_py(), keys) if keys else None for x, keys in pairs], pa.string()))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    # Only texts that lose lines are handed to Python: most lose none.
+    text = F.arrow_udf(left, "string")(F.when(F.col(gone).isNotNull(), F.col("text")), F.col(gone))
+    changed = rows.withColumn("text", F.coalesce(text, "text")).select(*docs.columns)
     return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
 
 
